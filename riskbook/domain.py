@@ -49,6 +49,3 @@ MONTH_ABBREVIATIONS = (
     "Jan", "Feb", "Mar", "Apr", "May", "Jun",
     "Jul", "Aug", "Sep", "Oct", "Nov", "Dec",
 )
-
-# Grades of the stand-in probability used to exercise score reports.
-STANDIN_GRADES = "ABCDEFG"

@@ -11,7 +11,6 @@ from riskbook.domain import (
     MEDIUM_RISK,
     RISKY_STATUSES,
     SEGMENT_CUTS,
-    STANDIN_GRADES,
 )
 from riskbook.functions.rounding import round_half_even
 
@@ -53,14 +52,3 @@ def risk_segment(score: Column, closed: str = "right") -> Column:
         )
     raise ValueError("closed must be 'right' or 'left'")
 
-
-def standin_probability(grade: str | Column = "grade", key: str | Column = "id") -> Column:
-    """A deterministic probability used to exercise reports that follow a model.
-
-    (10 * position of the grade in A..G + key mod 41) / 100; null outside A..G.
-    It is a test input for score reports and never replaces a fitted model.
-    """
-    grade = F.col(grade) if isinstance(grade, str) else grade
-    key = F.col(key) if isinstance(key, str) else key
-    idx = F.array_position(F.array(*[F.lit(g) for g in STANDIN_GRADES]), grade) - 1
-    return F.when(idx >= 0, (idx * 10 + F.pmod(key, F.lit(41))).cast("double") / F.lit(100.0))

@@ -21,6 +21,7 @@ from riskbook.operators.cleaning import (
     violation_counts,
 )
 from riskbook.operators.keys import dense_row_ids
+from riskbook.plans.oracle_sql import with_fact_loans
 from riskbook.sources import tables
 from riskbook.workspace import Workspace
 
@@ -94,3 +95,20 @@ def stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.create(spark, "scheduled_load")
     report = scheduled_load(spark, tables.loan_records(spark, data_dir), ws)
     return spark.createDataFrame(report.shapes, "stage string, row_count bigint, column_count int")
+
+
+# Reference SQL of the jobs above, over the raw loan_records table.
+
+INGEST_SCHEDULED_LOANS_SQL = with_fact_loans("SELECT * FROM fact_loans")
+
+STAGE_SHAPES_SQL = with_fact_loans("""
+SELECT stage, row_count, column_count FROM (
+  SELECT 1 AS k, 'extract' AS stage, (SELECT COUNT(*) FROM loan_records) AS row_count,
+         (SELECT CAST(COUNT(*) AS INTEGER) FROM duckdb_columns() WHERE table_name = 'loan_records')
+           AS column_count
+  UNION ALL
+  SELECT 2, 'transform', (SELECT COUNT(*) FROM loan_records),
+         (SELECT CAST(COUNT(*) AS INTEGER) FROM duckdb_columns() WHERE table_name = 'loan_records')
+  UNION ALL
+  SELECT 3, 'load', (SELECT COUNT(*) FROM fact_loans), 11
+) ORDER BY k""")
