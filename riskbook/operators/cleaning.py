@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskbook.domain import FEATURES, LOAN_COLUMNS
 from riskbook.functions.parsing import (
+    blank_to_null,
     issue_month_is_bad,
     number_is_bad,
     parse_issue_month,
@@ -73,7 +74,11 @@ def project_lenient(df: DataFrame, columns) -> DataFrame:
 
 
 def typed_loan_columns(with_issue_date: bool = True) -> dict[str, Column]:
-    """Typed expressions of the loan columns, by output name."""
+    """Typed expressions of the loan columns, by output name.
+
+    Missing-value tokens become null in every column; other text is kept
+    exactly as delivered (never trimmed).
+    """
     exprs: dict[str, Column] = {}
     for c in LOAN_COLUMNS:
         if c == "int_rate":
@@ -81,7 +86,7 @@ def typed_loan_columns(with_issue_date: bool = True) -> dict[str, Column]:
         elif c in AMOUNT_COLUMNS:
             exprs[c] = parse_number(c).alias(c)
         else:
-            exprs[c] = F.col(c).alias(c)
+            exprs[c] = blank_to_null(c).alias(c)
     if with_issue_date:
         exprs["issue_d"] = parse_issue_month("issue_d").alias("issue_d")
     return exprs

@@ -23,6 +23,7 @@ from riskbook.plans.oracle_sql import (
     money_mean_sql,
     money_sum_sql,
     number_sql,
+    text_sql,
     with_fact_loans,
 )
 from riskbook.sources import csv_files, tables
@@ -57,7 +58,7 @@ def typed_current_book(current: DataFrame) -> DataFrame:
     )
     typed = typed_loan_columns(with_issue_date=False)
     return current.select(
-        "id", typed["loan_amnt"], typed["int_rate"], typed["annual_inc"], "grade", "loan_status"
+        "id", typed["loan_amnt"], typed["int_rate"], typed["annual_inc"], "grade", typed["loan_status"]
     )
 
 
@@ -182,7 +183,7 @@ CURRENT_CTE = """current_loans AS (
 UPSERT_LOAN_UPDATES_SQL = f"WITH {CURRENT_CTE}\nSELECT id, {', '.join(TEXT_COLUMNS)}, extracted_at FROM current_loans"
 
 CURRENT_RISK_BY_GRADE_SQL = f"""WITH {CURRENT_CTE}, typed AS (
-  SELECT grade, loan_status, {number_sql('loan_amnt')} AS loan_amnt,
+  SELECT grade, {text_sql('loan_status')} AS loan_status, {number_sql('loan_amnt')} AS loan_amnt,
          {number_sql('int_rate', percent=True)} AS int_rate, {number_sql('annual_inc')} AS annual_inc
   FROM current_loans)
 SELECT grade, COUNT(*) AS loan_count,
@@ -216,9 +217,11 @@ SELECT id, reason FROM (
 WHERE reason IS NOT NULL"""
 
 INGEST_LOAN_FILE_CAPPED_SQL = f"""
-SELECT {number_sql('loan_amnt')} AS loan_amnt, term, {number_sql('int_rate', True)} AS int_rate,
-       {number_sql('installment')} AS installment, grade, emp_length, home_ownership,
-       {number_sql('annual_inc')} AS annual_inc, loan_status
+SELECT {number_sql('loan_amnt')} AS loan_amnt, {text_sql('term')} AS term,
+       {number_sql('int_rate', True)} AS int_rate, {number_sql('installment')} AS installment,
+       {text_sql('grade')} AS grade, {text_sql('emp_length')} AS emp_length,
+       {text_sql('home_ownership')} AS home_ownership, {number_sql('annual_inc')} AS annual_inc,
+       {text_sql('loan_status')} AS loan_status
 FROM loan_records LIMIT {SCRIPT_LINE_CAP}"""
 
 READ_LOAN_CSV_SQL = "SELECT id, " + ", ".join(f"nullif({c}, '') AS {c}" for c in TEXT_COLUMNS) + " FROM loan_records"

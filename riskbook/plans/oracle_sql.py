@@ -17,6 +17,10 @@ def number_sql(column: str, percent: bool = False) -> str:
     )
 
 
+def text_sql(column: str) -> str:
+    return f"CASE WHEN {column} IN {MISSING_LIST} THEN NULL ELSE {column} END"
+
+
 ISSUE_MONTH_SQL = (
     "CASE WHEN issue_d IS NULL OR issue_d IN " + MISSING_LIST + " THEN NULL "
     "WHEN regexp_matches(issue_d, '^[A-Za-z]{3}-[0-9]{4}$') THEN make_date("
@@ -31,15 +35,15 @@ fact_loans AS (
   SELECT
     CAST(ROW_NUMBER() OVER (ORDER BY id) AS BIGINT) AS id,
     {number_sql('loan_amnt')} AS loan_amnt,
-    term,
+    {text_sql('term')} AS term,
     {number_sql('int_rate', percent=True)} AS int_rate,
     {number_sql('installment')} AS installment,
-    grade,
-    emp_length,
-    home_ownership,
+    {text_sql('grade')} AS grade,
+    {text_sql('emp_length')} AS emp_length,
+    {text_sql('home_ownership')} AS home_ownership,
     {number_sql('annual_inc')} AS annual_inc,
     {ISSUE_MONTH_SQL} AS issue_d,
-    loan_status
+    {text_sql('loan_status')} AS loan_status
   FROM loan_records
 )"""
 
