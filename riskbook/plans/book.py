@@ -182,6 +182,9 @@ CURRENT_CTE = """current_loans AS (
 
 UPSERT_LOAN_UPDATES_SQL = f"WITH {CURRENT_CTE}\nSELECT id, {', '.join(TEXT_COLUMNS)}, extracted_at FROM current_loans"
 
+LATEST_STATUS_COUNTS_SQL = f"""WITH {CURRENT_CTE}
+SELECT loan_status, COUNT(*) AS loan_count FROM current_loans GROUP BY loan_status"""
+
 CURRENT_RISK_BY_GRADE_SQL = f"""WITH {CURRENT_CTE}, typed AS (
   SELECT grade, {text_sql('loan_status')} AS loan_status, {number_sql('loan_amnt')} AS loan_amnt,
          {number_sql('int_rate', percent=True)} AS int_rate, {number_sql('annual_inc')} AS annual_inc

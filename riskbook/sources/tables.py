@@ -41,3 +41,11 @@ def upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RUN_LOGS)
+
+
+def table_files(data_dir: str, name: str) -> str:
+    """A glob over the table's parquet files in `data_dir`, for file streams.
+
+    Files dropped later whose names start with the table name join the stream.
+    """
+    return f"{data_dir.rstrip('/')}/{name}*.parquet"
