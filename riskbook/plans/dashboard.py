@@ -6,10 +6,17 @@ null grade or status drop out of every figure (the marts keep them).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskbook.operators import portfolio
+from riskbook.domain import FACT_COLUMNS
+from riskbook.operators import portfolio, score_reports
+from riskbook.operators.keys import dense_row_ids
 from riskbook.plans.loading import loan_book
+from riskbook.sources import tables
+from riskbook.workspace import Workspace
 from riskbook.plans.oracle_sql import RISKY_SQL, money_mean_sql, money_sum_sql, with_fact_loans
 
 
@@ -65,6 +72,77 @@ def loan_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.loan_preview(_filtered(spark, data_dir))
 
 
+def _long(df: DataFrame, figure: str, labels: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """One figure in long form: (figure, label, metric, value)."""
+    if labels:
+        label = F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in labels])
+    else:
+        label = F.lit(None).cast("string")
+    cells = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
+    return df.select(F.lit(figure).alias("figure"), label.alias("label"), F.inline(cells))
+
+
+def dashboard_figures(
+    book: DataFrame,
+    scores: DataFrame,
+    grades: Sequence[str] | None = None,
+    statuses: Sequence[str] | None = None,
+) -> DataFrame:
+    """Every dashboard figure for one filter choice, as (figure, label, metric, value).
+
+    Portfolio figures follow the filters; score figures cover all scores.
+    """
+    chosen = portfolio.filter_portfolio(book, grades, statuses)
+    segments = portfolio.segment_risk(chosen)
+    parts = [
+        _long(portfolio.portfolio_kpis(chosen), "portfolio_kpis", [],
+              ["total_loans", "total_exposure", "avg_interest_rate", "avg_annual_income", "risk_rate"]),
+        _long(portfolio.status_counts(chosen), "status_counts", ["loan_status"], ["loan_count"]),
+        _long(portfolio.exposure_by_grade(chosen), "exposure_by_grade", ["grade"], ["loan_amnt"]),
+        _long(portfolio.rate_by_grade(chosen), "rate_by_grade", ["grade"], ["int_rate"]),
+        _long(portfolio.risk_rate_by_grade(chosen), "risk_rate_by_grade", ["grade"],
+              ["loan_count", "risky_loans", "risk_rate"]),
+        _long(portfolio.top_risk_segments(segments), "top_risk_segments", ["grade", "home_ownership"],
+              ["rank", "loan_count", "total_exposure", "avg_interest_rate", "risky_loans", "risk_rate"]),
+        _long(portfolio.amount_box_stats(chosen), "amount_box_stats", ["grade"],
+              ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outlier_count"]),
+        _long(score_reports.score_kpis(scores), "score_kpis", [],
+              ["avg_risk_score", "high_risk_loans", "avg_default_probability_pct"]),
+        _long(score_reports.segment_counts(scores), "segment_counts", ["risk_segment"], ["loan_count"]),
+        _long(score_reports.score_histogram(scores), "score_histogram", ["bin"], ["bin_start", "loan_count"]),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def uploaded_book(kept: DataFrame) -> DataFrame:
+    """Kept upload rows as a loan book: ids follow (file, line); no issue month."""
+    keyed = kept.withColumn("_key", F.shiftleft(F.col("file_id"), 32) + F.col("line"))
+    numbered = dense_row_ids(keyed.drop("file_id", "line"), "_key", "id")
+    return numbered.withColumn("issue_d", F.lit(None).cast("date")).select(*FACT_COLUMNS)
+
+
+def portfolio_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload, then refresh every figure for the default filters.
+
+    Accepted uploads replace the book the portfolio figures read, as an upload
+    does on the dashboard; the score figures read the scored loan book, which
+    an upload leaves as it was until the scoring job runs again.
+    """
+    from riskbook.plans.modeling import score_loan_book
+    from riskbook.plans.uploads import parse_files, uploaded_loans
+
+    ws = Workspace.create(spark, "dashboard")
+    kept, rejected = uploaded_loans(parse_files(tables.upload_files(spark, data_dir), ws))
+    ws.replace(rejected, "rejected_uploads")
+    uploaded = ws.replace(kept, "uploaded_loans")
+    book = ws.replace(uploaded_book(uploaded), "fact_loans") if not uploaded.isEmpty() else loan_book(spark, data_dir)
+    scores = score_loan_book(spark, data_dir)
+    return ws.replace(dashboard_figures(book, scores), "dashboard_figures")
+
+
 # Reference SQL of the jobs above, over the raw loan_records table.
 
 FILTERED_CTE = "filtered AS (SELECT * FROM fact_loans WHERE grade IS NOT NULL AND loan_status IS NOT NULL)"
