@@ -77,8 +77,7 @@ def parse_issue_month(c: str | Column) -> Column:
     month = _month_number(F.regexp_extract(c, MONTH_YEAR_PATTERN, 1))
     year = F.regexp_extract(c, MONTH_YEAR_PATTERN, 2)
     month_year = F.when(
-        c.rlike(MONTH_YEAR_PATTERN) & (month > 0),
-        F.try_to_date(F.format_string("%s-%02d-01", year, month), "yyyy-MM-dd"),
+        c.rlike(MONTH_YEAR_PATTERN) & (month > 0), F.make_date(year.cast("int"), month, F.lit(1))
     )
     iso = F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
     return F.when(~is_missing(c), F.coalesce(month_year, iso))

@@ -92,13 +92,18 @@ def typed_loan_columns(with_issue_date: bool = True) -> dict[str, Column]:
     return exprs
 
 
+def violation_flags(with_issue_date: bool = True) -> dict[str, Column]:
+    """Per parsed column, whether a non-missing value does not parse."""
+    flags = {c: number_is_bad(c) for c in AMOUNT_COLUMNS}
+    flags["int_rate"] = number_is_bad("int_rate", percent=True)
+    if with_issue_date:
+        flags["issue_d"] = issue_month_is_bad("issue_d")
+    return flags
+
+
 def violation_counts(with_issue_date: bool = True) -> list[Column]:
     """Per parsed column, the count of non-missing values that do not parse."""
-    checks = [F.count_if(number_is_bad(c)).alias(c) for c in AMOUNT_COLUMNS]
-    checks.append(F.count_if(number_is_bad("int_rate", percent=True)).alias("int_rate"))
-    if with_issue_date:
-        checks.append(F.count_if(issue_month_is_bad("issue_d")).alias("issue_d"))
-    return checks
+    return [F.count_if(flag).alias(c) for c, flag in violation_flags(with_issue_date).items()]
 
 
 def raise_on_violations(counts: dict[str, int], what: str) -> None:

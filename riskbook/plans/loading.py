@@ -18,7 +18,7 @@ from riskbook.operators.cleaning import (
     lowercase_headers,
     raise_on_violations,
     typed_loan_columns,
-    violation_counts,
+    violation_flags,
 )
 from riskbook.operators.keys import dense_row_ids
 from riskbook.plans.oracle_sql import with_fact_loans
@@ -35,23 +35,42 @@ class LoadReport:
     workspace: Workspace
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """`df` over at least the default parallelism (small inputs arrive in few files).
+
+    Inputs that already have that many partitions are left as they are, so
+    large loads are not shuffled.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def scheduled_load(
     spark: SparkSession, raw: DataFrame, ws: Workspace, table: str = FACT_TABLE
 ) -> LoadReport:
     """Stage, check and load `raw` (rows of the loan file) into `table`."""
     staged_path = ws.new_path("extract")
     extracted = Observation("extract")
-    raw.observe(extracted, F.count(F.lit(1)).alias("rows")).write.parquet(staged_path)
+    spread(raw).observe(extracted, F.count(F.lit(1)).alias("rows")).write.parquet(staged_path)
     n_rows = int(extracted.get["rows"])
     staged = spark.read.parquet(staged_path)
 
+    # One parsing pass writes the typed rows and counts values that do not
+    # parse; fact_loans is only replaced when there are none.
     transformed = lowercase_headers(staged)
-    counts = transformed.agg(*violation_counts()).first().asDict()
-    raise_on_violations(counts, "scheduled load")
-
+    flags = violation_flags(with_issue_date=True)
     typed = transformed.select(
-        F.col("id").alias("_source_id"), *typed_loan_columns(with_issue_date=True).values()
+        F.col("id").alias("_source_id"),
+        *typed_loan_columns(with_issue_date=True).values(),
+        *[flag.alias(f"_bad_{name}") for name, flag in flags.items()],
     )
+    checked = Observation("parse")
+    typed_path = ws.new_path("typed")
+    counts = [F.count_if(F.col(f"_bad_{name}")).alias(name) for name in flags]
+    typed.observe(checked, *counts).drop(*[f"_bad_{name}" for name in flags]).write.parquet(typed_path)
+    raise_on_violations(checked.get, "scheduled load")
+
+    typed = spark.read.parquet(typed_path)
     fact = dense_row_ids(typed, "_source_id", "id", n_rows=n_rows).select(*FACT_COLUMNS)
     loaded = Observation("load")
     written = ws.replace(fact.observe(loaded, F.count(F.lit(1)).alias("rows")), table)
