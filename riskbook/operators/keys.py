@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 ROWS_PER_BUCKET = 1_000_000
 # Upper bound on buckets, so the offset array stays small on the driver.
 MAX_BUCKETS = 100_000
+# From this many rows on, numbering uses at least one bucket per core, so the
+# numbered output (often a table written next) is spread over many tasks.
+PARALLEL_FROM_ROWS = 50_000
 
 
 def byte_order_key(c: str | Column) -> Column:
@@ -33,8 +36,11 @@ def byte_order_key(c: str | Column) -> Column:
     return F.conv(hex_prefix, 16, 10).cast("long")
 
 
-def bucket_count(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    return max(1, min(MAX_BUCKETS, math.ceil(max(n_rows, 1) / rows_per_bucket)))
+def bucket_count(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET, min_buckets: int = 1) -> int:
+    wanted = math.ceil(max(n_rows, 1) / rows_per_bucket)
+    if n_rows >= PARALLEL_FROM_ROWS:
+        wanted = max(wanted, min_buckets)
+    return max(1, min(MAX_BUCKETS, wanted))
 
 
 def _assign_buckets(df: DataFrame, key: Column, n_buckets: int, out: str) -> DataFrame:
@@ -71,7 +77,7 @@ def running_total(
     """
     if n_rows is None:
         n_rows = df.count()
-    n_buckets = bucket_count(n_rows, rows_per_bucket)
+    n_buckets = bucket_count(n_rows, rows_per_bucket, df.sparkSession.sparkContext.defaultParallelism)
     bucketed = _assign_buckets(df, bucket_key, n_buckets, "_bucket")
     totals = bucketed.groupBy("_bucket").agg(F.sum(weight).alias("_total")).collect()
     by_bucket = {r["_bucket"]: int(r["_total"] or 0) for r in totals}
@@ -91,7 +97,11 @@ def running_total(
 
 
 def dense_row_ids(
-    df: DataFrame, order_col: str, name: str, n_rows: int | None = None
+    df: DataFrame,
+    order_col: str,
+    name: str,
+    n_rows: int | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Numbers every row 1..n in ascending `order_col` (a numeric column).
 
@@ -104,15 +114,20 @@ def dense_row_ids(
     collapsed = collapsed.withColumn("_tie", F.xxhash64(*cols))
     n_distinct = collapsed.count() if n_rows is None else n_rows
     numbered = running_total(
-        collapsed, F.col(order_col), [order_col, "_tie"], "_copies", "_before", n_distinct
+        collapsed, F.col(order_col), [order_col, "_tie"], "_copies", "_before", n_distinct,
+        rows_per_bucket,
     )
     ids = F.explode(F.sequence(F.col("_before") + 1, F.col("_before") + F.col("_copies")))
     return numbered.select(ids.alias(name), *cols)
 
 
-def surrogate_keys(df: DataFrame, column: str, id_name: str) -> DataFrame:
+def surrogate_keys(
+    df: DataFrame, column: str, id_name: str, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> DataFrame:
     """Distinct non-null values of `column`, numbered 1.. in UTF-8 byte order."""
     values = df.select(column).where(F.col(column).isNotNull()).distinct()
     values = values.withColumn("_one", F.lit(1).cast("long"))
-    numbered = running_total(values, byte_order_key(column), [column], "_one", "_before")
+    numbered = running_total(
+        values, byte_order_key(column), [column], "_one", "_before", rows_per_bucket=rows_per_bucket
+    )
     return numbered.select((F.col("_before") + 1).alias(id_name), column)
