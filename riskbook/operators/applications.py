@@ -28,8 +28,8 @@ def _finite(x: Column) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != float("inf")), x)
 
 
-def _field_checks(body: Column) -> dict[str, tuple[Column, Column, Column]]:
-    """Per field: (absent_or_null, bad, parsed value)."""
+def _field_checks(body: Column) -> tuple[Column, dict[str, tuple[Column, Column, Column]]]:
+    """Whether the body is a JSON object, and per field (absent or null, bad, value)."""
     doc = F.try_parse_json(body)
     fallback = F.from_json(body, _FALLBACK_SCHEMA, {"columnNameOfCorruptRecord": "_malformed"})
     use_fallback = (
@@ -62,13 +62,12 @@ def _field_checks(body: Column) -> dict[str, tuple[Column, Column, Column]]:
             F.when(use_fallback, fb_value).otherwise(value),
         )
     is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False)) | use_fallback
-    return {"_object": (is_object, None, None), **checks}
+    return is_object, checks
 
 
 def validate_applications(requests: DataFrame) -> DataFrame:
     """One row per distinct request_id: valid, first reason, parsed fields."""
-    checks = _field_checks(F.col("body"))
-    is_object = checks.pop("_object")[0]
+    is_object, checks = _field_checks(F.col("body"))
     reason = F.when(~is_object, F.lit("bad_json"))
     for f, (absent, bad, _) in checks.items():
         reason = reason.when(absent, F.lit(f"missing_{f}")).when(bad, F.lit(f"bad_{f}"))
