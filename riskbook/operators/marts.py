@@ -72,14 +72,25 @@ def mart_portfolio_kpis(fact: DataFrame) -> DataFrame:
     )
 
 
+def share_of_total(df: DataFrame, keys: list[str], count: str = "loan_count",
+                   share: str = "percentage_share") -> DataFrame:
+    """Row count per key and its share of all rows (2 dp, half up, exact).
+
+    The grand total is a scalar subquery over `df`, computed once, so no
+    window over all groups is needed.
+    """
+    total = df.select(count_rows()).scalar()
+    return (
+        df.groupBy(*keys)
+        .agg(count_rows().alias(count))
+        .withColumn(share, percentage_half_up(F.col(count), total))
+    )
+
+
 def mart_status_distribution(fact: DataFrame) -> DataFrame:
     """Count and share (2 dp, half up) per status, null status included."""
-    total = fact.select(count_rows()).scalar()
-    return (
-        fact.groupBy("loan_status")
-        .agg(count_rows().alias("loan_count"))
-        .withColumn("percentage_share", percentage_half_up(F.col("loan_count"), total))
-        .orderBy(F.desc("loan_count"), F.asc_nulls_last("loan_status"))
+    return share_of_total(fact, ["loan_status"]).orderBy(
+        F.desc("loan_count"), F.asc_nulls_last("loan_status")
     )
 
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from riskbook.sources.paths import path_exists
+
 WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -51,3 +53,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, multi_lin
     """
     options = dict(READ_OPTIONS, multiLine=str(multi_line).lower())
     return spark.read.options(**options).schema(schema).csv(path)
+
+
+def csv_scan(spark: SparkSession, path: str, infer: bool = False, multi_line: bool = True) -> DataFrame:
+    """Reads header CSV files at `path`, every column as text unless `infer`.
+
+    A path that does not exist fails before any job runs.
+    """
+    if not path_exists(spark, path):
+        raise FileNotFoundError(path)
+    options = dict(READ_OPTIONS, multiLine=str(multi_line).lower(), inferSchema=str(infer).lower())
+    options.pop("enforceSchema")
+    return spark.read.options(**options).csv(path)

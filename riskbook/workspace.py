@@ -63,6 +63,12 @@ class Workspace:
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
+    def read_or_empty(self, name: str, schema: str) -> DataFrame:
+        """The table, or an empty frame of `schema` when it does not exist."""
+        if self.exists(name):
+            return self.read(name)
+        return self.spark.createDataFrame([], schema)
+
     def replace(self, df: DataFrame, name: str) -> DataFrame:
         """Drop and recreate table `name` from `df`; returns the written table."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")

@@ -62,3 +62,15 @@ def test_approx_quartiles_rank_error(spark, sf_dir):
             pos = [i for i, x in enumerate(xs) if x == v]
             # Below 100 values the stated bound is under one rank; one rank is the best possible.
             assert pos and min(abs(i - p * (n - 1)) for i in pos) <= max(0.01 * n, 1.0)
+
+
+def test_csv_scan_reads_text_and_fails_early(spark, tmp_path):
+    from riskbook.sources.csv_files import csv_scan
+
+    path = tmp_path / "loans.csv"
+    # Made-up rows: a padded term, a quoted comma and a quoted line break.
+    path.write_text('loan_amnt,term,note\n100, 36 months,"a, b"\n200, 60 months,"x\ny"\n')
+    rows = csv_scan(spark, str(path)).collect()
+    assert [tuple(r) for r in rows] == [("100", " 36 months", "a, b"), ("200", " 60 months", "x\ny")]
+    with pytest.raises(FileNotFoundError):
+        csv_scan(spark, str(tmp_path / "absent.csv"))
