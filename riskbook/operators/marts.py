@@ -112,3 +112,22 @@ def risk_by_grade(fact: DataFrame) -> DataFrame:
 
 
 mart_risk_by_grade = risk_by_grade
+
+
+def vintage_risk_by_grade(fact: DataFrame) -> DataFrame:
+    """Per issue month and grade (nulls kept): loans, exposure, mean rate, risk.
+
+    The vintage view shows how each month's loans of a grade have performed;
+    risk_rate is 100 * risky / loans, half up to 2 dp like the marts.
+    """
+    return (
+        fact.groupBy("issue_d", "grade")
+        .agg(
+            count_rows().alias("loan_count"),
+            exact_sum("loan_amnt").alias("total_exposure"),
+            exact_mean("int_rate").alias("avg_interest_rate"),
+            F.count_if(is_risky("loan_status")).alias("risky_loans"),
+        )
+        .withColumn("risk_rate", percentage_half_up(F.col("risky_loans"), F.col("loan_count")))
+        .orderBy(F.asc_nulls_last("issue_d"), F.asc_nulls_last("grade"))
+    )

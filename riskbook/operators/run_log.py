@@ -35,18 +35,17 @@ class RunLog:
     def record(self, pipeline_name: str, status: str, message: str | None = None) -> DataFrame:
         """Appends one row: next id, the three values, the time of writing."""
         log = self.ensure()
-        next_id = F.coalesce(log.select(F.max("id")).scalar(), F.lit(0)) + 1
+        # The next id is read first (one small aggregate): a plan may not
+        # read the table it appends to.
+        new_id = (log.agg(F.max("id")).first()[0] or 0) + 1
         row = self.spark.range(1).select(
-            next_id.cast("long").alias("id"),
+            F.lit(new_id).cast("long").alias("id"),
             F.lit(pipeline_name).cast("string").alias("pipeline_name"),
             F.lit(status).cast("string").alias("status"),
             F.localtimestamp().alias("run_timestamp"),
             F.lit(message).cast("string").alias("message"),
         )
-        # Materialised first: the log cannot be read and appended in one plan.
-        staged = self.ws.replace(row, f"{self.table}_pending")
-        new_id = staged.first()["id"]
-        self.ws.append(staged, self.table)
+        self.ws.append(row, self.table)
         return self.ws.read(self.table).where(F.col("id") == new_id)
 
 

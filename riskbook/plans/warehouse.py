@@ -103,6 +103,11 @@ def mart_risk_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     return _one_table(spark, data_dir, "mart_risk_by_grade", marts.mart_risk_by_grade)
 
 
+def vintage_risk_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk and exposure by issue month and grade, written as a mart."""
+    return _one_table(spark, data_dir, "mart_vintage_risk", marts.vintage_risk_by_grade)
+
+
 def flag_risky_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact row's id and status with its never-null risky flag."""
     fact = loan_book(spark, data_dir)
@@ -174,5 +179,13 @@ SELECT * FROM (
     (SELECT COUNT(*) FROM (SELECT DISTINCT loan_status FROM fact_loans))
 ) ORDER BY table_name""")
 
+VINTAGE_RISK_BY_GRADE_SQL = with_fact_loans(f"""
+SELECT issue_d, grade, COUNT(*) AS loan_count,
+       {money_sum_sql('loan_amnt')} AS total_exposure,
+       {money_mean_sql('int_rate')} AS avg_interest_rate,
+       CAST(COUNT(*) FILTER (WHERE {RISKY_SQL}) AS BIGINT) AS risky_loans,
+       {half_up_pct_sql(f'COUNT(*) FILTER (WHERE {RISKY_SQL})', 'COUNT(*)')} AS risk_rate
+FROM fact_loans GROUP BY issue_d, grade ORDER BY issue_d NULLS LAST, grade NULLS LAST""")
+
 FLAG_RISKY_LOANS_SQL = with_fact_loans(f"""
 SELECT id, loan_status, {RISKY_SQL} AS is_risky FROM fact_loans""")

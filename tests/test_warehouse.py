@@ -16,6 +16,7 @@ from tests.oracle import assert_matches
         (warehouse.fact_loans_warehouse, warehouse.FACT_LOANS_WAREHOUSE_SQL, False),
         (warehouse.build_loan_warehouse, warehouse.BUILD_LOAN_WAREHOUSE_SQL, True),
         (warehouse.flag_risky_loans, warehouse.FLAG_RISKY_LOANS_SQL, False),
+        (warehouse.vintage_risk_by_grade, warehouse.VINTAGE_RISK_BY_GRADE_SQL, True),
     ],
 )
 def test_matches_reference_sql(spark, sf_dir, job, sql, ordered):
