@@ -51,8 +51,7 @@ class LoanUpdateStream:
     def _apply_batch(self, batch: DataFrame, batch_id: int, status_counts: bool) -> None:
         write_batch_once(latest_per_loan(batch), self.changes_path, batch_id)
         if status_counts:
-            counts = self.status_counts_of(self.current())
-            write_batch_once(counts, self.status_counts_path, batch_id)
+            write_batch_once(self.current_status_counts(), self.status_counts_path, batch_id)
 
     def run_available(self, status_counts: bool = False) -> None:
         """Applies every extract available now, then stops (resumable)."""
@@ -72,10 +71,16 @@ class LoanUpdateStream:
         """The loan file with every logged change applied (latest line per id)."""
         return merge_updates(as_current(self.records), self.changes())
 
-    @staticmethod
-    def status_counts_of(current: DataFrame) -> DataFrame:
+    def current_status_counts(self) -> DataFrame:
+        """Loans per current status.
+
+        Only (id, extracted_at, loan_status) take part in the merge, so the
+        shuffle by id carries three columns, not the whole loan line.
+        """
+        narrow = ["id", "extracted_at", "loan_status"]
+        current = merge_updates(as_current(self.records).select(*narrow), self.changes().select(*narrow))
         return current.groupBy("loan_status").agg(F.count(F.lit(1)).alias("loan_count"))
 
     def status_counts(self) -> DataFrame:
         latest = latest_batch(self.spark, self.status_counts_path, STATUS_COUNTS_SCHEMA)
-        return latest if latest is not None else self.status_counts_of(self.current())
+        return latest if latest is not None else self.current_status_counts()
