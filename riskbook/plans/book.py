@@ -62,10 +62,18 @@ def typed_current_book(current: DataFrame) -> DataFrame:
     )
 
 
+RISK_COLUMNS = ("id", "extracted_at", "loan_amnt", "int_rate", "annual_inc", "grade", "loan_status")
+
+
 def current_risk_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk-by-grade mart over the book as it stands after the extracts."""
+    """The risk-by-grade mart over the book as it stands after the extracts.
+
+    Only the columns the mart reads take part in the merge by loan id.
+    """
     ws = Workspace.create(spark, "current_risk")
-    current = ws.replace(current_loans(spark, data_dir), "current_loans")
+    records = book.as_current(tables.loan_records(spark, data_dir)).select(*RISK_COLUMNS)
+    updates = tables.loan_updates(spark, data_dir).select(*RISK_COLUMNS)
+    current = ws.replace(book.merge_updates(records, updates), "current_risk_lines")
     return ws.replace(marts.risk_by_grade(typed_current_book(current)), "current_risk_by_grade")
 
 
