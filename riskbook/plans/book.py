@@ -14,7 +14,12 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from riskbook.domain import LOAN_COLUMNS
 from riskbook.operators import book, marts, quality
-from riskbook.operators.cleaning import raise_on_violations, typed_loan_columns, violation_counts
+from riskbook.operators.cleaning import (
+    raise_on_violations,
+    typed_loan_columns,
+    violation_counts,
+    violation_flags,
+)
 from riskbook.plans.loading import loan_book
 from riskbook.plans.oracle_sql import (
     MISSING_LIST,
@@ -51,11 +56,10 @@ def upsert_loan_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_current_book(current: DataFrame) -> DataFrame:
     """Current lines with amount, rate and income parsed; bad values fail."""
-    counts = current.agg(*violation_counts(with_issue_date=False)).first().asDict()
-    raise_on_violations(
-        {k: v for k, v in counts.items() if k in ("loan_amnt", "int_rate", "annual_inc")},
-        "current book",
-    )
+    flags = violation_flags(with_issue_date=False)
+    read = ("loan_amnt", "int_rate", "annual_inc")
+    counts = current.agg(*[F.count_if(flags[c]).alias(c) for c in read]).first().asDict()
+    raise_on_violations(counts, "current book")
     typed = typed_loan_columns(with_issue_date=False)
     return current.select(
         "id", typed["loan_amnt"], typed["int_rate"], typed["annual_inc"], "grade", typed["loan_status"]
