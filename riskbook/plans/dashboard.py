@@ -157,7 +157,7 @@ SELECT field, value FROM (
   SELECT DISTINCT 'grade' AS field, grade AS value FROM fact_loans WHERE grade IS NOT NULL
   UNION ALL
   SELECT DISTINCT 'loan_status', loan_status FROM fact_loans WHERE loan_status IS NOT NULL
-) ORDER BY field, CAST(value AS BLOB)""")
+) ORDER BY field, encode(value)""")
 
 FILTERED_LOANS_SQL = _on_filtered("SELECT * FROM filtered")
 
@@ -172,22 +172,22 @@ FROM filtered""")
 
 STATUS_COUNTS_SQL = _on_filtered("""
 SELECT loan_status, COUNT(*) AS loan_count FROM filtered
-GROUP BY loan_status ORDER BY loan_count DESC, CAST(loan_status AS BLOB)""")
+GROUP BY loan_status ORDER BY loan_count DESC, encode(loan_status)""")
 
 EXPOSURE_BY_GRADE_SQL = _on_filtered(f"""
 SELECT grade, coalesce({money_sum_sql('loan_amnt')}, 0.0) AS loan_amnt FROM filtered
-GROUP BY grade ORDER BY CAST(grade AS BLOB)""")
+GROUP BY grade ORDER BY encode(grade)""")
 
 RATE_BY_GRADE_SQL = _on_filtered(f"""
 SELECT grade, {money_mean_sql('int_rate')} AS int_rate FROM filtered
-GROUP BY grade ORDER BY CAST(grade AS BLOB)""")
+GROUP BY grade ORDER BY encode(grade)""")
 
 RISK_RATE_BY_GRADE_SQL = _on_filtered(f"""
 SELECT grade, COUNT(loan_amnt) AS loan_count,
        COUNT(*) FILTER (WHERE {RISKY_SQL}) AS risky_loans,
        CASE WHEN COUNT(loan_amnt) > 0
             THEN COUNT(*) FILTER (WHERE {RISKY_SQL}) * 100.0 / COUNT(loan_amnt) END AS risk_rate
-FROM filtered GROUP BY grade ORDER BY CAST(grade AS BLOB)""")
+FROM filtered GROUP BY grade ORDER BY encode(grade)""")
 
 SEGMENTS_CTE = f"""segments AS (
 SELECT grade, home_ownership, COUNT(loan_amnt) AS loan_count,
@@ -202,7 +202,7 @@ SEGMENT_RISK_SQL = _on_filtered("SELECT * FROM segments", SEGMENTS_CTE)
 
 TOP_RISK_SEGMENTS_SQL = _on_filtered("""
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY risk_rate DESC NULLS LAST, total_exposure DESC,
-         CAST(grade AS BLOB), CAST(home_ownership AS BLOB)) AS INTEGER) AS rank, *
+         encode(grade), encode(home_ownership)) AS INTEGER) AS rank, *
 FROM segments
 ORDER BY rank LIMIT 20""", SEGMENTS_CTE)
 
@@ -225,7 +225,7 @@ SELECT grade, CAST(n AS BIGINT) AS n, q1, median, q3,
        list_max(list_filter(xs, lambda x: x <= q3 + 1.5 * (q3 - q1))) AS upper_whisker,
        CAST(len(list_filter(xs, lambda x: x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1))) AS BIGINT)
          AS outlier_count
-FROM quartiles ORDER BY CAST(grade AS BLOB)""", QUARTILES_CTE)
+FROM quartiles ORDER BY encode(grade)""", QUARTILES_CTE)
 
 AMOUNT_OUTLIERS_SQL = _on_filtered("""
 SELECT f.id, f.grade, f.loan_amnt,
