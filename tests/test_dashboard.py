@@ -61,3 +61,22 @@ def test_filter_lists(spark):
         .withColumn("annual_inc", F.lit(1.0)), statuses=[])).first()
     assert empty.total_loans == 0 and empty.total_exposure == 0.0 and empty.risk_rate == 0.0
     assert empty.avg_interest_rate is None
+
+
+def test_quartiles_with_many_buckets(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = [(i, "A" if i % 3 else rng.choice("BCDb"), float(rng.randint(1, 400) * 25), "Current")
+            for i in range(4000)]
+    df = spark.createDataFrame(rows, "id long, grade string, loan_amnt double, loan_status string")
+    many = {r.grade: tuple(r) for r in portfolio.amount_quartiles(df, rows_per_bucket=40).collect()}
+    one = {r.grade: tuple(r) for r in portfolio.amount_quartiles(df).collect()}
+    assert many == one
+    for g, (_, n, q1, med, q3) in one.items():
+        xs = sorted(r[2] for r in rows if r[1] == g)
+        def at(p):
+            pos = min(max(n * p - 0.5, 0), n - 1)
+            lo, hi = int(pos // 1), int(-(-pos // 1))
+            return xs[lo] + (xs[hi] - xs[lo]) * (pos - lo)
+        assert (q1, med, q3) == (at(0.25), at(0.5), at(0.75))
