@@ -72,11 +72,11 @@ def validate_applications(requests: DataFrame) -> DataFrame:
     for f, (absent, bad, _) in checks.items():
         reason = reason.when(absent, F.lit(f"missing_{f}")).when(bad, F.lit(f"bad_{f}"))
     distinct = requests.dropDuplicates(["request_id"])
-    judged = distinct.select(
+    checked = distinct.select(
         "request_id", reason.alias("reason"), *[checks[f][2].alias(f) for f in APPLICATION_FIELDS]
     )
     valid = F.col("reason").isNull()
-    return judged.select(
+    return checked.select(
         "request_id",
         valid.alias("valid"),
         "reason",
