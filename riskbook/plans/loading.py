@@ -21,6 +21,7 @@ from riskbook.operators.cleaning import (
     violation_flags,
 )
 from riskbook.operators.keys import dense_row_ids
+from riskbook.operators.partitioning import spread
 from riskbook.plans.oracle_sql import with_fact_loans
 from riskbook.sources import tables
 from riskbook.workspace import Workspace
@@ -35,16 +36,6 @@ class LoadReport:
     workspace: Workspace
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """`df` over at least the default parallelism (small inputs arrive in few files).
-
-    Inputs that already have that many partitions are left as they are, so
-    large loads are not shuffled.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def scheduled_load(
     spark: SparkSession, raw: DataFrame, ws: Workspace, table: str = FACT_TABLE
 ) -> LoadReport:
