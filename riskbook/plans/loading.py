@@ -114,11 +114,11 @@ INGEST_SCHEDULED_LOANS_SQL = with_fact_loans("SELECT * FROM fact_loans")
 STAGE_SHAPES_SQL = with_fact_loans("""
 SELECT stage, row_count, column_count FROM (
   SELECT 1 AS k, 'extract' AS stage, (SELECT COUNT(*) FROM loan_records) AS row_count,
-         (SELECT CAST(COUNT(*) AS INTEGER) FROM duckdb_columns() WHERE table_name = 'loan_records')
+         (SELECT CAST(COUNT(*) AS INTEGER) FROM (DESCRIBE loan_records))
            AS column_count
   UNION ALL
   SELECT 2, 'transform', (SELECT COUNT(*) FROM loan_records),
-         (SELECT CAST(COUNT(*) AS INTEGER) FROM duckdb_columns() WHERE table_name = 'loan_records')
+         (SELECT CAST(COUNT(*) AS INTEGER) FROM (DESCRIBE loan_records))
   UNION ALL
   SELECT 3, 'load', (SELECT COUNT(*) FROM fact_loans), 11
 ) ORDER BY k""")
