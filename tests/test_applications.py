@@ -99,3 +99,11 @@ def test_scores_follow_online_rule(spark, sf_dir):
         "(risk_score >= 50 AND risk_segment = 'High Risk'))"
     )
     assert bad.count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_validation_matches_reference_sql(spark, data_root, folder):
+    from tests.oracle import assert_matches
+
+    d = f"{data_root}/{folder}"
+    assert_matches(applications.validate_applications(spark, d), d, applications.VALIDATE_APPLICATIONS_SQL)
