@@ -120,11 +120,12 @@ def encoder_stages() -> list:
                       handleInvalid="keep")
         for c in CATEGORICAL_FEATURES
     ]
+    # The indexer's extra "unseen" index is the last category, which the
+    # encoder drops: k slots per block, and an unseen value is all zeros.
     one_hot = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in CATEGORICAL_FEATURES],
         outputCols=[f"{c}_vec" for c in CATEGORICAL_FEATURES],
         dropLast=True,
-        handleInvalid="keep",
     )
     assembler = VectorAssembler(
         inputCols=[f"{c}_vec" for c in CATEGORICAL_FEATURES] + list(NUMERIC_FEATURES),

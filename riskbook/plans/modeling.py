@@ -201,3 +201,24 @@ CLASS_WEIGHTS_SQL = STRATIFIED_SPLIT_SQL.replace(
     "FROM ranked JOIN quotas USING (default_flag) WHERE r >= quota\n"
     "GROUP BY default_flag ORDER BY default_flag",
 )
+
+
+def _categories_sql(column: str) -> str:
+    return (
+        f"(SELECT list(v ORDER BY encode(v)) FROM (SELECT DISTINCT {column} AS v FROM ts)) AS {column}_cats"
+    )
+
+
+ENCODE_FEATURES_SQL = with_fact_loans(
+    """
+SELECT id,
+       list_transform(grade_cats, lambda c: CASE WHEN c = grade THEN 1.0 ELSE 0.0 END)
+       || list_transform(home_ownership_cats, lambda c: CASE WHEN c = home_ownership THEN 1.0 ELSE 0.0 END)
+       || list_transform(term_cats, lambda c: CASE WHEN c = term THEN 1.0 ELSE 0.0 END)
+       || [loan_amnt, int_rate, installment, annual_inc] AS features
+FROM ts, cats""",
+    "ts AS (SELECT * FROM fact_loans WHERE loan_amnt IS NOT NULL AND int_rate IS NOT NULL "
+    "AND installment IS NOT NULL AND annual_inc IS NOT NULL AND grade IS NOT NULL "
+    "AND home_ownership IS NOT NULL AND term IS NOT NULL)",
+    "cats AS (SELECT " + ", ".join(_categories_sql(c) for c in ("grade", "home_ownership", "term")) + ")",
+)

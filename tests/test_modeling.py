@@ -56,8 +56,10 @@ def test_unseen_category_encodes_to_zeros(spark):
     )
     encoder = ops.fit_encoder(fit_rows)
     other = fit_rows.withColumn("grade", F.when(F.col("grade") == "A", "C").otherwise("Z"))
-    got = {tuple(r.features[:3]) for r in ops.encode_features(other, encoder).collect()}
-    assert got == {(0.0, 0.0, 1.0), (0.0, 0.0, 0.0)}
+    got = {tuple(r.features) for r in ops.encode_features(other, encoder).collect()}
+    # Blocks: grade A, B, C; ownership RENT; term ' 36 months'; then the four numbers.
+    assert got == {(0.0, 0.0, 1.0, 1.0, 1.0, 1.0, 2.0, 3.0, 4.0),
+                   (0.0, 0.0, 0.0, 1.0, 1.0, 1.0, 2.0, 3.0, 4.0)}
 
 
 def test_model_laws(spark, sf_dir):
@@ -85,3 +87,7 @@ def test_book_scores_follow_batch_rule(spark, sf_dir):
         "(risk_score > 50 AND risk_segment = 'High Risk'))"
     )
     assert bad.count() == 0
+
+
+def test_encoding_matches_reference_sql(spark, sf_dir):
+    assert_matches(modeling.encode_features(spark, sf_dir), sf_dir, modeling.ENCODE_FEATURES_SQL)
