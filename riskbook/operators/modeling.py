@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from riskbook.domain import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from riskbook.functions.risk import default_flag
 from riskbook.operators.keys import running_total
+from riskbook.operators.partitioning import spread
 
 LABEL = "default_flag"
 TEST_FRACTION = 0.2
@@ -166,7 +167,7 @@ def fit_default_model(train: DataFrame, settings: ForestSettings | None = None)
         rawPredictionCol="raw_prediction",
         predictionCol="forest_prediction",
     )
-    weighted = with_class_weights(train.withColumn(LABEL, F.col(LABEL).cast("double")))
+    weighted = spread(with_class_weights(train.withColumn(LABEL, F.col(LABEL).cast("double"))))
     fitted = Pipeline(stages=[*encoder_stages(), forest]).fit(weighted)
     # A copy drops the forest's training summary, which holds the session and
     # cannot be shipped to executors with the model.
