@@ -21,6 +21,7 @@ from riskbook.operators.applications import score_applications, validate_applica
 from riskbook.streaming.sinks import latest_batch, write_batch_once
 
 SEGMENT_COUNTS_SCHEMA = "risk_segment string, loan_count long"
+SCORES_SCHEMA = "request_id long, default_probability double, risk_score double, risk_segment string"
 
 
 def file_stream(
@@ -62,7 +63,11 @@ class ApplicationScoringStream:
         return validate_applications(stream)
 
     def run_available(self, segment_counts: bool = False) -> None:
-        """Processes every request available now, then stops (resumable)."""
+        """Processes every request available now, then stops (resumable).
+
+        Segment counts are a second stream over the committed scores, so they
+        count exactly the scored requests and never re-read the requests.
+        """
         validated = self._validated()
         queries = [
             score_applications(validated.where("valid"), self.model)
@@ -79,22 +84,20 @@ class ApplicationScoringStream:
             .trigger(availableNow=True)
             .start(),
         ]
+        for q in queries:
+            q.awaitTermination()
         if segment_counts:
-            counts = (
-                score_applications(self._validated().where("valid"), self.model)
-                .groupBy("risk_segment")
-                .agg(F.count(F.lit(1)).alias("loan_count"))
-            )
+            scored = self.spark.readStream.schema(SCORES_SCHEMA).parquet(self.scores_path)
+            counts = scored.groupBy("risk_segment").agg(F.count(F.lit(1)).alias("loan_count"))
             root = self.segment_counts_path
-            queries.append(
+            (
                 counts.writeStream.outputMode("complete")
                 .foreachBatch(lambda df, batch_id: write_batch_once(df, root, batch_id))
                 .option("checkpointLocation", f"{self.checkpoint_root}/segment_counts")
                 .trigger(availableNow=True)
                 .start()
+                .awaitTermination()
             )
-        for q in queries:
-            q.awaitTermination()
 
     def scores(self) -> DataFrame:
         return self.spark.read.parquet(self.scores_path)
