@@ -65,13 +65,16 @@ def _field_checks(body: Column) -> tuple[Column, dict[str, tuple[Column, Column,
     return is_object, checks
 
 
-def validate_applications(requests: DataFrame) -> DataFrame:
-    """One row per distinct request_id: valid, first reason, parsed fields."""
+def validate_applications(requests: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """One row per distinct request_id: valid, first reason, parsed fields.
+
+    With deduplicate=False the caller has already removed stored copies.
+    """
     is_object, checks = _field_checks(F.col("body"))
     reason = F.when(~is_object, F.lit("bad_json"))
     for f, (absent, bad, _) in checks.items():
         reason = reason.when(absent, F.lit(f"missing_{f}")).when(bad, F.lit(f"bad_{f}"))
-    distinct = requests.dropDuplicates(["request_id"])
+    distinct = requests.dropDuplicates(["request_id"]) if deduplicate else requests
     checked = distinct.select(
         "request_id", reason.alias("reason"), *[checks[f][2].alias(f) for f in APPLICATION_FIELDS]
     )

@@ -45,6 +45,10 @@ class ApplicationScoringStream:
     out_root: str
     checkpoint_root: str
     max_files_per_trigger: int | None = None
+    # None keeps one de-duplication key per request id for ever, so requests
+    # of any lateness are scored.  A delay such as "7 days" bounds that state
+    # by receipt time instead; copies further apart than it are scored twice.
+    duplicate_horizon: str | None = None
 
     @property
     def scores_path(self) -> str:
@@ -60,7 +64,12 @@ class ApplicationScoringStream:
 
     def _validated(self) -> DataFrame:
         stream = file_stream(self.spark, self.source, self.schema, self.max_files_per_trigger)
-        return validate_applications(stream)
+        if self.duplicate_horizon is None:
+            return validate_applications(stream)
+        bounded = stream.withWatermark("received_at", self.duplicate_horizon).dropDuplicatesWithinWatermark(
+            ["request_id"]
+        )
+        return validate_applications(bounded, deduplicate=False)
 
     def run_available(self, segment_counts: bool = False) -> None:
         """Processes every request available now, then stops (resumable).
