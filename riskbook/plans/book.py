@@ -32,6 +32,7 @@ from riskbook.plans.oracle_sql import (
     with_fact_loans,
 )
 from riskbook.sources import csv_files, tables
+from riskbook.sources.stored_order import first_lines
 from riskbook.workspace import Workspace
 
 SCRIPT_LINE_CAP = 500_000
@@ -96,33 +97,6 @@ def quarantine_loan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return held.select("id", "reason")
 
 
-def first_lines(raw: DataFrame, n: int) -> DataFrame:
-    """The first n rows in stored order: files in path order, rows in file order.
-
-    Each file's row count is collected (one row per file) and turned into a
-    starting offset; a row is kept when offset + its position is below n.
-    Nothing is sorted and no row passes through the driver.
-    """
-    located = raw.select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
-    )
-    sizes = sorted(
-        (r["_file"], r["rows"]) for r in located.groupBy("_file").agg(F.count(F.lit(1)).alias("rows")).collect()
-    )
-    offsets, acc = {}, 0
-    for path, rows in sizes:
-        if acc >= n:
-            break
-        offsets[path] = acc
-        acc += rows
-    if not offsets:
-        return raw.limit(0)
-    start = F.element_at(
-        F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o).cast("long"))]), F.col("_file")
-    )
-    return located.where(start.isNotNull() & (start + F.col("_row") < n)).drop("_file", "_row")
-
-
 def capped_load(raw: DataFrame, ws: Workspace, n: int = SCRIPT_LINE_CAP) -> DataFrame:
     """Loads the first n lines' nine loan columns into fact_loans (strict numbers)."""
     lines = first_lines(raw, n)

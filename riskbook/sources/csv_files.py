@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskbook.sources.paths import path_exists
+from riskbook.sources.stored_order import first_lines
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -65,3 +66,8 @@ def csv_scan(spark: SparkSession, path: str, infer: bool = False, multi_line: bo
     options = dict(READ_OPTIONS, multiLine=str(multi_line).lower(), inferSchema=str(infer).lower())
     options.pop("enforceSchema")
     return spark.read.options(**options).csv(path)
+
+
+def csv_scan_head(spark: SparkSession, path: str, n: int, infer: bool = False) -> DataFrame:
+    """The first n rows of the header CSV files at `path`, in stored order."""
+    return first_lines(csv_scan(spark, path, infer), n)

@@ -74,3 +74,17 @@ def test_csv_scan_reads_text_and_fails_early(spark, tmp_path):
     assert [tuple(r) for r in rows] == [("100", " 36 months", "a, b"), ("200", " 60 months", "x\ny")]
     with pytest.raises(FileNotFoundError):
         csv_scan(spark, str(tmp_path / "absent.csv"))
+
+
+def test_first_lines_of_csv_files(spark, tmp_path):
+    from riskbook.sources.csv_files import csv_scan, csv_scan_head
+
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    # Made-up files; the quoted line break keeps one record on two lines.
+    (folder / "a.csv").write_text('n,note\n1,x\n2,"y\nz"\n3,w\n')
+    (folder / "b.csv").write_text("n,note\n4,v\n5,u\n")
+    rows = csv_scan(spark, str(folder))
+    assert [r.n for r in csv_scan_head(spark, str(folder), 4).collect()] == ["1", "2", "3", "4"]
+    assert sorted(r.n for r in book.first_lines(rows, 10).collect()) == ["1", "2", "3", "4", "5"]
+    assert book.first_lines(rows, 0).count() == 0
