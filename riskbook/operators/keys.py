@@ -48,7 +48,10 @@ def _assign_buckets(df: DataFrame, key: Column, n_buckets: int, out: str) -> Dat
     if n_buckets <= 1:
         return keyed.withColumn(out, F.lit(0)).drop("_bucket_key")
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = sorted(set(keyed.approxQuantile("_bucket_key", probs, 1.0 / (4 * n_buckets))))
+    # A quarter bucket of rank error, but no finer than 1e-5 of the rows, so
+    # the sketch stays small with many buckets (sizes then vary by a few x).
+    error = max(1.0 / (4 * n_buckets), 1e-5)
+    bounds = sorted(set(keyed.approxQuantile("_bucket_key", probs, error)))
     splits = [-math.inf] + [b for b in bounds if math.isfinite(b)] + [math.inf]
     bucketizer = Bucketizer(
         splits=splits, inputCol="_bucket_key", outputCol="_bucket_no", handleInvalid="keep"
