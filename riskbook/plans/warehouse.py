@@ -32,15 +32,21 @@ WAREHOUSE_TABLES = (
 )
 
 
+def write_dimensions(fact: DataFrame, ws: Workspace) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Writes the three dimensions; returns them and their row counts."""
+    dims, dim_rows = {}, {}
+    for table, column, id_name in marts.DIMENSIONS:
+        dims[table] = ws.replace(marts.dimension(fact, column, id_name), table)
+        dim_rows[table] = dims[table].count()
+    return dims, dim_rows
+
+
 def build_warehouse(fact: DataFrame, ws: Workspace) -> DataFrame:
     """Rebuilds the seven tables in `ws`; returns (table_name, row_count) by name."""
     spark = ws.spark
     for name in WAREHOUSE_TABLES:
         spark.sql(f"DROP TABLE IF EXISTS {ws.qualified(name)}")
-    dims, dim_rows = {}, {}
-    for table, column, id_name in marts.DIMENSIONS:
-        dims[table] = ws.replace(marts.dimension(fact, column, id_name), table)
-        dim_rows[table] = dims[table].count()
+    dims, dim_rows = write_dimensions(fact, ws)
     counts = dict(dim_rows)
     written = {
         "fact_loans_warehouse": marts.star_fact(fact, dims, dim_rows),
@@ -84,10 +90,7 @@ def fact_loans_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star fact, with dimensions rebuilt alongside it."""
     ws = Workspace.create(spark, "fact_loans_warehouse")
     fact = loan_book(spark, data_dir)
-    dims, dim_rows = {}, {}
-    for table, column, id_name in marts.DIMENSIONS:
-        dims[table] = ws.replace(marts.dimension(fact, column, id_name), table)
-        dim_rows[table] = dims[table].count()
+    dims, dim_rows = write_dimensions(fact, ws)
     return ws.replace(marts.star_fact(fact, dims, dim_rows), "fact_loans_warehouse")
 
 
