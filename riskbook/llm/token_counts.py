@@ -28,7 +28,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 MAX_TOKENS = 2048
 
 # Words whose counts a task remembers; beyond that it starts anew.
-_REMEMBERED = 500_000
+_REMEMBERED = 800_000
 
 # White space as the vocabulary's pattern has it; str.split() knows four more.
 _UNUSUAL = re.compile("[\x1c-\x1f]")
