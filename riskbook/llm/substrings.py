@@ -45,8 +45,11 @@ WINDOW = 50
 KEY = ["doc_id", "text_hash"]
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.hash("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
+FIGURES = "n_words long, n_removed long, kept_sha256 string"
+
+
+def _keyed(docs: DataFrame, *more: str) -> DataFrame:
+    return docs.select(*more, "doc_id", F.hash("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
 
 
 def _full_windows(part: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -163,11 +166,14 @@ def _without(text: bytes, gone: np.ndarray) -> bytes:
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, with_text: bool = True) -> DataFrame:
     """doc_id, n_words, n_removed and kept_sha256 (of the kept words joined by
-    one space) per row of `docs`; with_text adds the text that is left."""
-    keyed = _keyed(docs)
-    schema = f"doc_id {keyed.schema['doc_id'].dataType.simpleString()}, text_hash int, n_words long, n_removed long, kept_sha256 string"
-    out = (keyed.join(repeated_windows(docs, window), KEY, "left")
-           .mapInArrow(_cut(window, with_text), schema + ", text binary" * with_text).drop("text_hash"))
+    one space) per row of `docs`; with_text keeps all columns of `docs` and gives
+    the text that is left."""
+    own = {"doc_id", "text", "text_hash", "words", *(x.split()[0] for x in FIGURES.split(", "))}
+    more = [c for c in docs.columns if c not in own] if with_text else []
+    keyed = _keyed(docs, *more)
+    schema = ", ".join(f"`{c}` {keyed.schema[c].dataType.simpleString()}" for c in [*more, *KEY]) + f", {FIGURES}" + ", text binary" * with_text
+    rows = keyed.join(repeated_windows(docs, window), KEY, "left").select(*more, *KEY, "text", "words")
+    out = rows.mapInArrow(_cut(window, with_text), schema).drop("text_hash")
     return out.withColumn("text", F.col("text").cast("string")) if with_text else out
 
 
