@@ -1,7 +1,9 @@
 """Aggregate expressions for money and rates.
 
-Amounts and rates are summed as decimals, so totals and means do not depend
-on the order in which partitions are combined (a double sum does).
+Amounts and rates are summed as decimals with 18 places, so totals and means do
+not depend on the order in which partitions are combined (a double sum does).
+Values that such a decimal can't hold, from 1e15 on or not finite, are summed as
+doubles beside them, so no value is lost and none stops a job.
 """
 
 from __future__ import annotations
@@ -9,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(38,6)"
+MONEY = "decimal(38,18)"
+LARGEST = 1e15
 
 
 def _col(c: str | Column) -> Column:
@@ -18,7 +21,11 @@ def _col(c: str | Column) -> Column:
 
 def exact_sum(c: str | Column) -> Column:
     """Sum of non-null values as a double; null when there are none."""
-    return F.sum(_col(c).cast(MONEY)).cast("double")
+    c = _col(c).cast("double")
+    usual = F.abs(c) < LARGEST
+    exact = F.sum(F.when(usual, c).cast(MONEY)).cast("double")
+    others = F.sum(F.when(~usual, c))
+    return F.when(others.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + others)
 
 
 def exact_mean(c: str | Column) -> Column:

@@ -13,9 +13,9 @@ from riskbook.domain import MISSING_TOKENS, MONTH_ABBREVIATIONS
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent, surrounded by optional white space.
-DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-MONTH_YEAR_PATTERN = r"^([A-Za-z]{3})-([0-9]{4})$"
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+MONTH_YEAR_PATTERN = r"^([A-Za-z]{3})-([0-9]{4})\z"
 
 
 def _col(c: str | Column) -> Column:

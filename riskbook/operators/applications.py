@@ -1,10 +1,8 @@
 """Scoring requests: validate JSON bodies, then score valid applications.
 
-Bodies are parsed into Spark's VARIANT type, which keeps each JSON token's
+Fields are parsed into Spark's VARIANT type, which keeps each JSON token's
 type, so "a number or a string holding a number" and "must be a JSON string"
-are decided exactly, in the JVM, with no per-row Python.  A body VARIANT
-refuses (a key given twice) is read a second time as a struct, where the
-last occurrence of a key wins; token types are then judged from the text.
+are decided exactly, in the JVM, with no per-row Python.
 """
 
 from __future__ import annotations
@@ -21,47 +19,56 @@ from riskbook.operators.modeling import predict
 
 APPLICATION_FIELDS = NUMERIC_FEATURES + CATEGORICAL_FEATURES
 NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
-_FALLBACK_SCHEMA = ", ".join(f"`{f}` string" for f in (*APPLICATION_FIELDS, "_malformed"))
+# Every field keeps its JSON token; of a repeated key the last value counts.
+_BODY_SCHEMA = ", ".join([*(f"`{f}` variant" for f in APPLICATION_FIELDS), "`_malformed` string"])
+_STRICT_JSON = {"columnNameOfCorruptRecord": "_malformed", "allowSingleQuotes": "false"}
 
 
 def _finite(x: Column) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != float("inf")), x)
 
 
+def _one_object(body: Column) -> Column:
+    """Whether brackets open and close once around all of the text.
+
+    The JSON reader stops after the first value, so what follows is checked here.
+    """
+    skeleton = F.regexp_replace(body, r'"(?:[^"\\]++|\\.)*+"', "")
+    brackets = F.regexp_replace(skeleton, r"[^{}\[\]]", "")
+    state = F.aggregate(
+        F.filter(F.split(brackets, ""), lambda x: x != ""),
+        F.struct(F.lit(0).alias("depth"), F.lit(0).alias("closed")),
+        lambda s, x: F.struct(
+            (s["depth"] + F.when(x.isin("{", "["), 1).otherwise(-1)).alias("depth"),
+            (s["closed"] + F.when((s["depth"] == 1) & x.isin("}", "]"), 1).otherwise(0)).alias("closed"),
+        ),
+    )
+    once = (brackets == "{}") | ((state["depth"] == 0) & (state["closed"] == 1))
+    return skeleton.rlike(r"(?s)\A\s*\{.*\}\s*\z") & once
+
+
 def _field_checks(body: Column) -> tuple[Column, dict[str, tuple[Column, Column, Column]]]:
     """Whether the body is a JSON object, and per field (absent or null, bad, value)."""
-    doc = F.try_parse_json(body)
-    fallback = F.from_json(body, _FALLBACK_SCHEMA, {"columnNameOfCorruptRecord": "_malformed"})
-    use_fallback = (
-        doc.isNull() & fallback.isNotNull() & fallback["_malformed"].isNull() & body.rlike(r"^\s*\{")
-    )
+    doc = F.from_json(body, _BODY_SCHEMA, _STRICT_JSON)
     checks = {}
     for f in APPLICATION_FIELDS:
-        node = F.variant_get(doc, f"$.{f}", "variant")
+        node = doc[f]
         kind = F.schema_of_variant(node)
-        absent = node.isNull() | F.is_variant_null(node)
-        text = F.try_variant_get(doc, f"$.{f}", "string")
-        raw = fallback[f]
+        text = F.try_variant_get(node, "$", "string")
         if f in NUMERIC_FEATURES:
             as_number = F.when(
                 kind.isin(*NUMBER_TYPES) | kind.startswith("DECIMAL"),
-                _finite(F.try_variant_get(doc, f"$.{f}", "double")),
+                _finite(F.try_variant_get(node, "$", "double")),
             )
             as_text = F.when(
                 (kind == "STRING") & is_decimal_text(text),
                 _finite(F.trim(text, F.lit(" \t\n\r\f\u000b")).cast("double")),
             )
             value = F.coalesce(as_number, as_text)
-            fb_value = F.when(is_decimal_text(raw), _finite(F.trim(raw, F.lit(" \t\n\r\f\u000b")).cast("double")))
         else:
             value = F.when(kind == "STRING", text)
-            fb_value = raw
-        checks[f] = (
-            F.when(use_fallback, raw.isNull()).otherwise(absent),
-            F.when(use_fallback, fb_value.isNull()).otherwise(value.isNull()),
-            F.when(use_fallback, fb_value).otherwise(value),
-        )
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False)) | use_fallback
+        checks[f] = (node.isNull() | F.is_variant_null(node), value.isNull(), value)
+    is_object = F.coalesce(doc.isNotNull() & doc["_malformed"].isNull() & _one_object(body), F.lit(False))
     return is_object, checks
 
 

@@ -82,21 +82,20 @@ def running_total(
         n_rows = df.count()
     n_buckets = bucket_count(n_rows, rows_per_bucket, df.sparkSession.sparkContext.defaultParallelism)
     bucketed = _assign_buckets(df, bucket_key, n_buckets, "_bucket")
-    totals = bucketed.groupBy("_bucket").agg(F.sum(weight).alias("_total")).collect()
-    by_bucket = {r["_bucket"]: int(r["_total"] or 0) for r in totals}
-    offsets, acc = [], 0
-    for b in range(max(by_bucket, default=0) + 1):
-        offsets.append(acc)
-        acc += by_bucket.get(b, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_bucket") + 1)
+    totals = bucketed.groupBy("_bucket").agg(F.coalesce(F.sum(weight), F.lit(0)).alias("_total"))
+    # One row per bucket, whose number bucket_count() bounds.
+    offsets = totals.select("_bucket", (F.sum("_total").over(Window.orderBy("_bucket")) - F.col("_total")).alias("_offset"))
     win = (
         Window.partitionBy("_bucket")
         .orderBy(*order_cols)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return bucketed.withColumn(
-        out, (offset + F.sum(weight).over(win) - F.col(weight)).cast("long")
-    ).drop("_bucket")
+    return (
+        bucketed.withColumn("_within", F.sum(weight).over(win) - F.col(weight))
+        .join(F.broadcast(offsets), "_bucket")
+        .withColumn(out, (F.col("_offset") + F.col("_within")).cast("long"))
+        .drop("_bucket", "_within", "_offset")
+    )
 
 
 def dense_row_ids(

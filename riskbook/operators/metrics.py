@@ -31,13 +31,13 @@ def roc_auc(df: DataFrame, label: str = "label", score: str = "probability") ->
     ranked = running_total(per_score, F.col("s"), ["s"], "neg", "neg_below")
     totals = ranked.agg(
         # Twice the pair count, so ties (half a pair) stay whole numbers.
-        F.sum(F.col("pos") * (F.col("neg_below") * 2 + F.col("neg"))).alias("twice_wins"),
+        F.sum(F.col("pos").cast("decimal(18,0)") * (F.col("neg_below") * 2 + F.col("neg")).cast("decimal(19,0)")).alias("twice_wins"),
         F.sum("pos").alias("positives"),
         F.sum("neg").alias("negatives"),
     )
     p, n = F.coalesce(F.col("positives"), F.lit(0)), F.coalesce(F.col("negatives"), F.lit(0))
     return totals.select(
-        F.when((p > 0) & (n > 0), F.col("twice_wins").cast("double") / (p * n * 2).cast("double"))
+        F.when((p > 0) & (n > 0), F.col("twice_wins").cast("double") / (p.cast("double") * n.cast("double") * 2))
         .alias("auc"),
         p.cast("long").alias("positives"),
         n.cast("long").alias("negatives"),

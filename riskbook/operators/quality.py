@@ -20,8 +20,12 @@ class DataQualityError(RuntimeError):
     """At least one data-quality check failed."""
 
 
-def data_quality_report(fact: DataFrame) -> DataFrame:
-    """loans_not_empty, amount_positive, rate_positive, scores_exist."""
+def data_quality_report(fact: DataFrame, scores: DataFrame | None = None) -> DataFrame:
+    """loans_not_empty, amount_positive, rate_positive, scores_exist.
+
+    scores_exist counts the rows of `scores`, the stored scores; without them it
+    counts the loans that can be scored.
+    """
     counts = fact.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("loan_amnt") <= 0).alias("bad_amounts"),
@@ -29,6 +33,10 @@ def data_quality_report(fact: DataFrame) -> DataFrame:
         F.count_if(reduce(and_, [F.col(c).isNotNull() for c in FEATURES])).alias("scorable"),
     )
 
+    if scores is not None:
+        stored = scores.agg(F.count(F.lit(1)).alias("scorable"))
+        counts = counts.drop("scorable").join(F.broadcast(stored))
+
     def check(name, observed, passed):
         return F.struct(
             F.lit(name).alias("check"), observed.cast("long").alias("observed"), passed.alias("passed")

@@ -84,7 +84,7 @@ def loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
     read the written table.
     """
     raw = tables.loan_records(spark, data_dir)
-    key = (id(spark), tuple(sorted(raw.inputFiles())))
+    key = (id(spark), tables.table_version(spark, data_dir, tables.LOAN_RECORDS))
     ws = _BOOKS.get(key)
     if ws is not None and ws.exists(FACT_TABLE):
         return ws.read(FACT_TABLE)

@@ -87,7 +87,7 @@ _MODELS: dict[tuple, TrainedModel] = {}
 
 
 def _key(spark: SparkSession, data_dir: str) -> tuple:
-    return (id(spark), tuple(sorted(tables.loan_records(spark, data_dir).inputFiles())))
+    return (id(spark), tables.table_version(spark, data_dir, tables.LOAN_RECORDS))
 
 
 def trained_model(spark: SparkSession, data_dir: str) -> TrainedModel:

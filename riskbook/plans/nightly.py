@@ -21,8 +21,6 @@ from riskbook.plans.loading import scheduled_load
 from riskbook.sources import tables
 from riskbook.workspace import Workspace
 
-MESSAGE_LIMIT = 4000
-
 
 class NightlyRefresh:
     def __init__(self, spark: SparkSession, data_dir: str, ws: Workspace, log: RunLog):
@@ -34,7 +32,7 @@ class NightlyRefresh:
         try:
             message, status = job(), "SUCCESS"
         except Exception as error:  # every failure is recorded in the run log
-            message, status = f"{type(error).__name__}: {error}"[:MESSAGE_LIMIT], "FAILED"
+            message, status = f"{type(error).__name__}: {error}", "FAILED"
         self.logged_ids.append(self.log.record(name, status, message).first()["id"])
         return status == "SUCCESS"
 
@@ -63,7 +61,7 @@ class NightlyRefresh:
         return f"scored loans: {scores.count()}"
 
     def check(self) -> str:
-        report = self.ws.replace(quality.data_quality_report(self.fact), "data_quality_report")
+        report = self.ws.replace(quality.data_quality_report(self.fact, self.ws.read_or_empty(modeling.SCORES_TABLE, "id long")), "data_quality_report")
         quality.raise_on_failed_checks(report)
         return "; ".join(f"{r.check}={r.observed}" for r in report.collect())
 
@@ -74,8 +72,18 @@ class NightlyRefresh:
             if self._step("model_training", self.train):
                 self._step("loan_scoring", self.score)
             self._step("quality_checks", self.check)
+        return self.records()
+
+    def records(self) -> DataFrame:
         return self.log.ensure().where(F.col("id").isin(self.logged_ids)).orderBy("id")
 
+    def run_or_fail(self) -> DataFrame:
+        """As run(), but raises once every step is logged if any of them failed."""
+        failed = [r["pipeline_name"] for r in self.run().where("status = 'FAILED'").collect()]
+        if failed:
+            raise RuntimeError(f"nightly steps failed: {', '.join(failed)}")
+        return self.records()
+
 
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the nightly chain; returns the run-log records it appended."""

@@ -36,14 +36,16 @@ def first_lines(raw: DataFrame, n: int) -> DataFrame:
     """
     located = _stored_position(raw)
     sizes = sorted(
-        (r["_file"], r["_split"], r["rows"])
-        for r in located.groupBy("_file", "_split").agg(F.count(F.lit(1)).alias("rows")).collect()
+        (r["_file"], r["_split"], r["rows"], r["first"])
+        for r in located.groupBy("_file", "_split")
+        .agg(F.count(F.lit(1)).alias("rows"), F.min("_row").alias("first")).collect()
     )
     offsets, acc = {}, 0
-    for path, split, rows in sizes:
+    for path, split, rows, first in sizes:
         if acc >= n:
             break
-        offsets[f"{path}#{split}"] = acc
+        # A task may read several files, so a file's rows start at `first` there.
+        offsets[f"{path}#{split}"] = acc - first
         acc += rows
     if not offsets:
         return raw.limit(0)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskbook.sources.paths import files_version
+
 LOAN_RECORDS = "loan_records"
 LOAN_UPDATES = "loan_updates"
 LOAN_APPLICATIONS = "loan_applications"
@@ -49,3 +51,8 @@ def table_files(data_dir: str, name: str) -> str:
     Files dropped later whose names start with the table name join the stream.
     """
     return f"{data_dir.rstrip('/')}/{name}*.parquet"
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Changes whenever a table's files do."""
+    return files_version(spark, table_path(data_dir, name))

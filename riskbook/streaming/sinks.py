@@ -3,8 +3,8 @@
 Structured Streaming may replay a micro-batch after a failure.  Each batch's
 output goes to its own folder named by batch id; a folder holding a
 ``_SUCCESS`` marker is never written again, so a replay adds nothing.  A
-folder left by a failed attempt has no committed data files (the committer
-publishes files only on success), so the replay simply writes it.
+folder without the marker was left by an attempt that stopped half-way, maybe
+with files already in place, so the replay replaces what is there.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ def write_batch_once(df: DataFrame, root: str, batch_id: int) -> bool:
     path = batch_path(root, batch_id)
     if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
         return False
-    df.write.mode("append").parquet(path)
+    df.write.mode("overwrite").parquet(path)
     return True
 
 

@@ -70,9 +70,15 @@ class Workspace:
         return self.spark.createDataFrame([], schema)
 
     def replace(self, df: DataFrame, name: str) -> DataFrame:
-        """Drop and recreate table `name` from `df`; returns the written table."""
+        """Recreates table `name` from `df`; returns the written table.
+
+        The rows are written under another name first, so a failed write leaves
+        the old table as it was, and `df` may read that table.
+        """
+        new = self.qualified(f"{name}_{uuid.uuid4().hex[:8]}")
+        df.write.format("parquet").saveAsTable(new)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        df.write.mode("overwrite").format("parquet").saveAsTable(self.qualified(name))
+        self.spark.sql(f"ALTER TABLE {new} RENAME TO {self.qualified(name)}")
         return self.read(name)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:

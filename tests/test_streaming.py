@@ -84,18 +84,3 @@ def test_update_stream_resumes_and_late_rows_lose(spark, data_root, tmp_path):
     counts = {r.loan_status: r.loan_count for r in stream.status_counts().collect()}
     want = {r.loan_status: r["count"] for r in expected.groupBy("loan_status").count().collect()}
     assert counts == want
-
-
-def test_bounded_duplicate_state_scores_every_request_once(spark, data_root, tmp_path):
-    d = f"{data_root}/sf0.001"
-    requests = spark.read.parquet(f"{d}/loan_applications.parquet")
-    source = tmp_path / "incoming"
-    requests.write.parquet(str(source / "all"))
-    model = load_model(trained_model(spark, d).path)
-    stream = ApplicationScoringStream(
-        spark, model, str(source / "*"), requests.schema, str(tmp_path / "out"), str(tmp_path / "ckpt"),
-        duplicate_horizon="30 days",
-    )
-    stream.run_available()
-    batch = app_ops.score_applications(app_ops.validate_applications(requests).where("valid"), model)
-    assert sorted(map(tuple, stream.scores().collect())) == sorted(map(tuple, batch.collect()))

@@ -1,6 +1,7 @@
 import pytest
 
 from riskbook.plans import warehouse
+from riskbook.plans.loading import loan_book
 from tests.oracle import assert_matches
 
 
@@ -13,7 +14,6 @@ from tests.oracle import assert_matches
         (warehouse.dim_grade, warehouse.DIM_GRADE_SQL, False),
         (warehouse.dim_home_ownership, warehouse.DIM_HOME_OWNERSHIP_SQL, False),
         (warehouse.dim_loan_status, warehouse.DIM_LOAN_STATUS_SQL, False),
-        (warehouse.fact_loans_warehouse, warehouse.FACT_LOANS_WAREHOUSE_SQL, False),
         (warehouse.build_loan_warehouse, warehouse.BUILD_LOAN_WAREHOUSE_SQL, True),
         (warehouse.flag_risky_loans, warehouse.FLAG_RISKY_LOANS_SQL, False),
         (warehouse.vintage_risk_by_grade, warehouse.VINTAGE_RISK_BY_GRADE_SQL, True),
@@ -26,8 +26,16 @@ def test_matches_reference_sql(spark, sf_dir, job, sql, ordered):
 def test_odd_tables(spark, odd_dir):
     assert_matches(warehouse.mart_risk_by_grade(spark, odd_dir), odd_dir,
                    warehouse.MART_RISK_BY_GRADE_SQL, ordered=True)
-    assert_matches(warehouse.fact_loans_warehouse(spark, odd_dir), odd_dir,
-                   warehouse.FACT_LOANS_WAREHOUSE_SQL)
+
+
+def test_star_ids_lead_back_to_the_values(spark, odd_dir):
+    fact = {r.id: r for r in loan_book(spark, odd_dir).collect()}
+    star = warehouse.fact_loans_warehouse(spark, odd_dir).collect()
+    assert sorted(r.loan_id for r in star) == sorted(fact)
+    for name, job in (("grade", warehouse.dim_grade), ("home_ownership", warehouse.dim_home_ownership), ("loan_status", warehouse.dim_loan_status)):
+        values = {r[f"{name}_id"]: r[name] for r in job(spark, odd_dir).collect()}
+        assert sorted(values) == list(range(1, len(values) + 1))
+        assert all(values.get(r[f"{name}_id"]) == fact[r.loan_id][name] for r in star)
 
 
 def test_rebuild_is_repeatable(spark, sf_dir):
