@@ -36,8 +36,10 @@ DIRECTIONS = 16
 MIN_COSINE = 0.4
 MIN_COMMON = 0.8
 MIN_COMMON_WITH_ANSWER = 0.6
-# Shorter items are leaks only where they stand word for word.
+# Shorter items are leaks where they stand word for word; with fewer than
+# LEAST_ITEM_WORDS an item can't be told from chance and is not looked for.
 SHORT_ITEM_WORDS = 8
+LEAST_ITEM_WORDS = 3
 BLOCK_ITEMS = 256
 
 _LETTERS = bytes([*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
@@ -158,9 +160,13 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
-def _stands_in(item: np.ndarray, text: np.ndarray) -> bool:
-    at = np.flatnonzero(text[: len(text) - len(item) + 1] == item[0]) if len(text) >= len(item) else []
-    return any(np.array_equal(text[k: k + len(item)], item) for k in at)
+def _word_for_word(item: np.ndarray, words: np.ndarray, first: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The texts in which an item begins at one of `starts`."""
+    owner = np.searchsorted(first, starts, "right") - 1
+    inside = starts + len(item) <= first[owner + 1]
+    starts, owner = starts[inside], owner[inside]
+    same = np.all(words[starts[:, None] + np.arange(len(item))] == item, axis=1)
+    return np.unique(owner[same])
 
 
 def _leaks(texts: Texts, bench: Benchmark) -> list[tuple[int, int, float]]:
@@ -196,14 +202,17 @@ def _leaks(texts: Texts, bench: Benchmark) -> list[tuple[int, int, float]]:
         for window, item in zip(*np.nonzero(latent @ bench.latent.T >= MIN_COSINE * length[:, None])):
             places.setdefault((int(owner[k + window]), int(item)), []).append((int(begin[k + window]), int(end[k + window])))
     found = []
+    for item, wanted in enumerate(bench.items):
+        if len(wanted) < SHORT_ITEM_WORDS:
+            begins = at[term == np.searchsorted(bench.terms.hashes, wanted[0])]
+            found += [(int(text), item, 1.0) for text in _word_for_word(wanted, words, first, begins)]
     for (text, item), spans in places.items():
         wanted, best = bench.items[item], 0.0
+        if len(wanted) < SHORT_ITEM_WORDS:
+            continue
         reach = len(wanted) // 2 + STRIDE
         for a, b in _joined(spans, reach):
             around = words[max(a - reach, first[text]): min(b + reach, first[text + 1])]
-            if len(wanted) < SHORT_ITEM_WORDS:
-                best = max(best, float(_stands_in(wanted, around)))
-                continue
             share = common_words(wanted, around) / len(wanted)
             answer = bench.answers[item]
             if share >= MIN_COMMON or share >= MIN_COMMON_WITH_ANSWER and common_words(answer, around) >= MIN_COMMON * len(answer):
@@ -225,7 +234,7 @@ def _joined(spans: list[tuple[int, int]], reach: int) -> list[tuple[int, int]]:
 
 
 def _blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Benchmark]:
-    rows = [r for r in benchmark.select("item_id", "text").where("text IS NOT NULL").distinct().orderBy("item_id", "text").collect() if len(_words_of([r["text"]])[0])]
+    rows = [r for r in benchmark.select("item_id", "text").where("text IS NOT NULL").distinct().orderBy("item_id", "text").collect() if len(_words_of([r["text"]])[0]) >= LEAST_ITEM_WORDS]
     for k in range(0, len(rows), BLOCK_ITEMS):
         block = rows[k: k + BLOCK_ITEMS]
         yield _fit(docs, [r["item_id"] for r in block], [r["text"] for r in block])

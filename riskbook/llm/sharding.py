@@ -35,9 +35,12 @@ def _share(*columns: str | Column) -> Column:
 
 def _round(cells: DataFrame, quota: float, seed: int) -> DataFrame:
     """Moves counts towards each group's fullest shard that still has room."""
-    load = cells.groupBy("shard").agg(F.sum("n").alias("load"))  # one row per shard
-    cells = cells.join(F.broadcast(load), "shard").withColumn("room", F.greatest(F.lit(quota) - F.col("load"), F.lit(0.0)))
     rank = F.struct("n", F.xxhash64("group", "shard"))
+    # A shard is taken by the groups that are fullest there; others are about to leave it.
+    settled = rank == F.max(rank).over(Window.partitionBy("group"))  # a group has a row per shard at most
+    load = (cells.withColumn("settled", settled).groupBy("shard")
+            .agg(F.sum(F.when(F.col("settled"), F.col("n")).otherwise(0)).alias("load")))  # one row per shard
+    cells = cells.join(F.broadcast(load), "shard").withColumn("room", F.greatest(F.lit(quota) - F.col("load"), F.lit(0.0)))
     best = (cells.groupBy("group").agg(F.max(F.when(F.col("room") >= 1, F.struct(rank.alias("rank"), "shard", "room"))).alias("best"))
             .select("group", "best.*").select("group", "rank", F.col("shard").alias("target"), F.col("room").alias("target_room")))
     wishes = cells.join(best, "group", "left").withColumn("wish", F.coalesce(rank < F.col("rank"), F.lit(False)))
