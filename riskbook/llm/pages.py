@@ -60,7 +60,7 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.parent, self.tag, self.attributes, self.role = [-1], ["html"], [()], [None]
-        self.link_chars, self.blocks_text = [0], [0]
+        self.link_chars = [0]
         self.runs: list[tuple[int, list[str]]] = []
         self.open: list[tuple[str, int]] = [("html", 0)]
         self.dropped = 0
@@ -70,8 +70,8 @@ class Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self.dropped or tag in DROPPED:
-            self.dropped += tag not in VOID and (tag in DROPPED)
             if tag in DROPPED:
+                self.dropped += 1
                 self.open.append((tag, self.open[-1][1]))
                 self.runs.append((-1, []))
             return
@@ -93,7 +93,6 @@ class Page(HTMLParser):
         self.attributes.append(tuple({_ATTRIBUTE_KIND[w] for w in map(str.lower, _ATTRIBUTE_WORDS.findall(words)) if w in _ATTRIBUTE_KIND}) if words.strip() else ())
         self.role.append(attributes.get("data-role"))
         self.link_chars.append(0)
-        self.blocks_text.append(0)
         self.open.append((tag, len(self.tag) - 1))
 
     def _end_implied(self, tag: str) -> None:
