@@ -3,9 +3,9 @@
 An unpartitioned window (``Window.orderBy(...)``) sends every row to one task.
 Instead the rows are cut into ordered buckets at fixed bounds taken from
 approximate quantiles of a numeric sort key; each bucket's total is computed
-(a result the size of the bucket count), the running offsets are attached as
-a literal array, and rows are numbered inside their bucket by a partitioned
-window.  Both passes see the same fixed bounds, so they agree.
+(a result the size of the bucket count), the running offsets are joined back,
+and rows are numbered inside their bucket by a partitioned window.  All passes
+see the same fixed bounds, so they agree.
 """
 
 from __future__ import annotations
@@ -16,13 +16,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskbook.workspace import stored
+
 # Rows handled by one numbering task; the bucket count follows from it.
 ROWS_PER_BUCKET = 1_000_000
-# Upper bound on buckets, so the offset array stays small on the driver.
-MAX_BUCKETS = 100_000
-# From this many rows on, numbering uses at least one bucket per core, so the
-# numbered output (often a table written next) is spread over many tasks.
-PARALLEL_FROM_ROWS = 50_000
 
 
 def byte_order_key(c: str | Column) -> Column:
@@ -36,30 +33,53 @@ def byte_order_key(c: str | Column) -> Column:
     return F.conv(hex_prefix, 16, 10).cast("long")
 
 
-def bucket_count(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET, min_buckets: int = 1) -> int:
-    wanted = math.ceil(max(n_rows, 1) / rows_per_bucket)
-    if n_rows >= PARALLEL_FROM_ROWS:
-        wanted = max(wanted, min_buckets)
-    return max(1, min(MAX_BUCKETS, wanted))
-
-
-def _assign_buckets(df: DataFrame, key: Column, n_buckets: int, out: str) -> DataFrame:
-    keyed = df.withColumn("_bucket_key", key.cast("double"))
-    if n_buckets <= 1:
-        return keyed.withColumn(out, F.lit(0)).drop("_bucket_key")
+def _bucket_bounds(df: DataFrame, key: Column, n_rows: int | None, rows_per_bucket: int) -> list[float]:
+    """Bounds that cut `df` along `key` into buckets of about `rows_per_bucket`
+    rows, and into one bucket per core at least, so that the output of the
+    numbering (often a table written next) is spread over them."""
+    if n_rows is None:
+        n_rows = df.count()
+    n_buckets = max(math.ceil(n_rows / rows_per_bucket), df.sparkSession.sparkContext.defaultParallelism)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     # A quarter bucket of rank error, but no finer than 1e-5 of the rows, so
     # the sketch stays small with many buckets (sizes then vary by a few x).
     error = max(1.0 / (4 * n_buckets), 1e-5)
-    bounds = sorted(set(keyed.approxQuantile("_bucket_key", probs, error)))
-    splits = [-math.inf] + [b for b in bounds if math.isfinite(b)] + [math.inf]
-    bucketizer = Bucketizer(
-        splits=splits, inputCol="_bucket_key", outputCol="_bucket_no", handleInvalid="keep"
+    found = df.select(key.cast("double").alias("key")).approxQuantile("key", probs, error) if probs else []
+    return [-math.inf, *sorted({b for b in found if math.isfinite(b)}), math.inf]
+
+
+def _in_buckets(df: DataFrame, key: Column, bounds: list[float]) -> DataFrame:
+    """Adds `_bucket`, the number of the bucket that holds `key`."""
+    if len(bounds) == 2:
+        return df.withColumn("_bucket", F.lit(0))
+    cut = Bucketizer(splits=bounds, inputCol="_bucket_key", outputCol="_bucket_no", handleInvalid="keep")
+    keyed = cut.transform(df.withColumn("_bucket_key", key.cast("double")))
+    return keyed.withColumn("_bucket", F.col("_bucket_no").cast("int")).drop("_bucket_key", "_bucket_no")
+
+
+def _offsets(bucketed: DataFrame, total: Column) -> DataFrame:
+    """One row per bucket: the total of all buckets before it.
+
+    Stored, so that rows are added up once however often the numbering runs;
+    the window without partitions sees one row per bucket, never the rows.
+    """
+    totals = bucketed.groupBy("_bucket").agg(F.coalesce(total, F.lit(0)).alias("_total"))
+    before = F.sum("_total").over(Window.orderBy("_bucket")) - F.col("_total")
+    return stored(totals.select("_bucket", before.alias("_offset")))
+
+
+def _running(bucketed: DataFrame, offsets: DataFrame, order_cols: list, weight: str, out: str) -> DataFrame:
+    win = (
+        Window.partitionBy("_bucket")
+        .orderBy(*order_cols)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    # The broadcast side has one row per ROWS_PER_BUCKET rows or core.
     return (
-        bucketizer.transform(keyed)
-        .withColumn(out, F.col("_bucket_no").cast("int"))
-        .drop("_bucket_key", "_bucket_no")
+        bucketed.withColumn("_within", F.sum(weight).over(win) - F.col(weight))
+        .join(F.broadcast(offsets), "_bucket")
+        .withColumn(out, (F.col("_offset") + F.col("_within")).cast("long"))
+        .drop("_bucket", "_within", "_offset")
     )
 
 
@@ -77,25 +97,10 @@ def running_total(
     Rows are ordered by `order_cols`; `bucket_key` is a numeric column that
     never decreases along that order (usually the first order column).
     Ties in `order_cols` are broken arbitrarily but consistently within a run.
+    `df` is read several times: pass a table, or a plan that is cheap to repeat.
     """
-    if n_rows is None:
-        n_rows = df.count()
-    n_buckets = bucket_count(n_rows, rows_per_bucket, df.sparkSession.sparkContext.defaultParallelism)
-    bucketed = _assign_buckets(df, bucket_key, n_buckets, "_bucket")
-    totals = bucketed.groupBy("_bucket").agg(F.coalesce(F.sum(weight), F.lit(0)).alias("_total"))
-    # One row per bucket, whose number bucket_count() bounds.
-    offsets = totals.select("_bucket", (F.sum("_total").over(Window.orderBy("_bucket")) - F.col("_total")).alias("_offset"))
-    win = (
-        Window.partitionBy("_bucket")
-        .orderBy(*order_cols)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        bucketed.withColumn("_within", F.sum(weight).over(win) - F.col(weight))
-        .join(F.broadcast(offsets), "_bucket")
-        .withColumn(out, (F.col("_offset") + F.col("_within")).cast("long"))
-        .drop("_bucket", "_within", "_offset")
-    )
+    bucketed = _in_buckets(df, bucket_key, _bucket_bounds(df, bucket_key, n_rows, rows_per_bucket))
+    return _running(bucketed, _offsets(bucketed, F.sum(weight)), order_cols, weight, out)
 
 
 def dense_row_ids(
@@ -107,17 +112,18 @@ def dense_row_ids(
 ) -> DataFrame:
     """Numbers every row 1..n in ascending `order_col` (a numeric column).
 
-    Equal rows are first collapsed to one row with a copy count (partial
-    aggregation runs map-side, so a value repeated millions of times costs one
-    row per task), numbered, then expanded again with consecutive numbers.
+    Bounds and offsets come from `order_col` alone.  Whole rows move twice:
+    equal rows are collapsed to one row with a copy count (partial aggregation
+    runs map-side, so a value repeated millions of times costs one row per
+    task), then numbered in their bucket and expanded with consecutive numbers.
     """
     cols = df.columns
-    collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    key = F.col(order_col)
+    bucketed = _in_buckets(df, key, _bucket_bounds(df, key, n_rows, rows_per_bucket))
+    collapsed = bucketed.groupBy("_bucket", *cols).agg(F.count(F.lit(1)).alias("_copies"))
     collapsed = collapsed.withColumn("_tie", F.xxhash64(*cols))
-    n_distinct = collapsed.count() if n_rows is None else n_rows
-    numbered = running_total(
-        collapsed, F.col(order_col), [order_col, "_tie"], "_copies", "_before", n_distinct,
-        rows_per_bucket,
+    numbered = _running(
+        collapsed, _offsets(bucketed, F.count(F.lit(1))), [order_col, "_tie"], "_copies", "_before"
     )
     ids = F.explode(F.sequence(F.col("_before") + 1, F.col("_before") + F.col("_copies")))
     return numbered.select(ids.alias(name), *cols)
@@ -128,7 +134,7 @@ def surrogate_keys(
 ) -> DataFrame:
     """Distinct non-null values of `column`, numbered 1.. in UTF-8 byte order."""
     values = df.select(column).where(F.col(column).isNotNull()).distinct()
-    values = values.withColumn("_one", F.lit(1).cast("long"))
+    values = stored(values.withColumn("_one", F.lit(1).cast("long")))
     numbered = running_total(
         values, byte_order_key(column), [column], "_one", "_before", rows_per_bucket=rows_per_bucket
     )

@@ -13,10 +13,7 @@ from riskbook.functions.measures import count_rows, exact_mean, exact_sum
 from riskbook.functions.risk import is_risky
 from riskbook.functions.rounding import percentage_half_up
 from riskbook.operators.keys import dense_row_ids, surrogate_keys
-
-# Dimensions up to this many rows are broadcast to the fact join; larger ones
-# (free-text values at scale) fall back to a shuffled join.
-BROADCAST_DIMENSION_ROWS = 1_000_000
+from riskbook.operators.partitioning import BROADCAST_ROWS
 
 DIMENSIONS = (
     ("dim_grade", "grade", "grade_id"),
@@ -48,7 +45,7 @@ def star_fact(
     for table, column, id_name in DIMENSIONS:
         dim = dims[table].select(column, id_name)
         rows = (dim_rows or {}).get(table)
-        if rows is not None and rows <= BROADCAST_DIMENSION_ROWS:
+        if rows is not None and rows <= BROADCAST_ROWS:
             dim = F.broadcast(dim)
         out = out.join(dim, on=column, how="left")
     if row_id is None:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskbook.operators.keys import running_total
+from riskbook.workspace import stored
 
 
 def roc_auc(df: DataFrame, label: str = "label", score: str = "probability") -> DataFrame:
@@ -28,7 +29,7 @@ def roc_auc(df: DataFrame, label: str = "label", score: str = "probability") ->
             F.count_if(F.col(label) != 1).alias("neg"),
         )
     )
-    ranked = running_total(per_score, F.col("s"), ["s"], "neg", "neg_below")
+    ranked = running_total(stored(per_score), F.col("s"), ["s"], "neg", "neg_below")
     totals = ranked.agg(
         # Twice the pair count, so ties (half a pair) stay whole numbers.
         F.sum(F.col("pos").cast("decimal(18,0)") * (F.col("neg_below") * 2 + F.col("neg")).cast("decimal(19,0)")).alias("twice_wins"),

@@ -1,8 +1,13 @@
-"""Spreading small inputs over the cores before CPU-heavy parsing."""
+"""Where rows go: spreading small inputs over the cores, and broadcasts of a checked size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Tables of a few columns up to this many rows are broadcast to a join; larger
+# ones (free-text values at scale) take a shuffled join.
+BROADCAST_ROWS = 1_000_000
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -13,3 +18,8 @@ def spread(df: DataFrame) -> DataFrame:
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """`df`, marked for broadcast if a count finds at most BROADCAST_ROWS rows."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df

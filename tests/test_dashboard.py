@@ -70,8 +70,9 @@ def test_quartiles_with_many_buckets(spark):
     rows = [(i, "A" if i % 3 else rng.choice("BCDb"), float(rng.randint(1, 400) * 25), "Current")
             for i in range(4000)]
     df = spark.createDataFrame(rows, "id long, grade string, loan_amnt double, loan_status string")
-    many = {r.grade: tuple(r) for r in portfolio.amount_quartiles(df, rows_per_bucket=40).collect()}
-    one = {r.grade: tuple(r) for r in portfolio.amount_quartiles(df).collect()}
+    amounts = portfolio.grade_amounts(df)
+    many = {r.grade: tuple(r) for r in portfolio.amount_quartiles(amounts, rows_per_bucket=40).collect()}
+    one = {r.grade: tuple(r) for r in portfolio.amount_quartiles(amounts).collect()}
     assert many == one
     for g, (_, n, q1, med, q3) in one.items():
         xs = sorted(r[2] for r in rows if r[1] == g)
@@ -80,3 +81,24 @@ def test_quartiles_with_many_buckets(spark):
             lo, hi = int(pos // 1), int(-(-pos // 1))
             return xs[lo] + (xs[hi] - xs[lo]) * (pos - lo)
         assert (q1, med, q3) == (at(0.25), at(0.5), at(0.75))
+
+
+def test_dashboard_follows_filters_and_agrees_with_single_figures(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    book = dashboard.loan_book(spark, folder)
+    scores = book.select("id", F.lit(0.5).alias("default_probability"), F.lit(50.0).alias("risk_score"),
+                         F.lit("Medium Risk").alias("risk_segment"))
+    rows = dashboard.dashboard_figures(book, scores, grades=["A", "B"], statuses=["Current"]).collect()
+    shown = {(r.figure, r.label, r.metric): r.value for r in rows}
+    chosen = portfolio.filter_portfolio(book, ["A", "B"], ["Current"])
+    kpis = portfolio.portfolio_kpis(chosen).first()
+    assert kpis.total_loans > 0 and shown["portfolio_kpis", None, "total_loans"] == kpis.total_loans
+    assert shown["portfolio_kpis", None, "total_exposure"] == kpis.total_exposure
+    for r in portfolio.amount_box_stats(chosen).collect():
+        assert shown["amount_box_stats", r.grade, "median"] == r.median
+    for r in portfolio.loan_preview(chosen).collect():
+        assert shown["loan_preview", f"{r.id}/{r.grade}/{r.loan_status}", "loan_amnt"] == r.loan_amnt
+    # All grades stay on offer, and the scores do not follow the filters.
+    assert {l for f, l, _ in shown if f == "filter_options"} == {
+        f"{r.field}/{r.value}" for r in portfolio.filter_options(book).collect()}
+    assert shown["segment_counts", "Medium Risk", "loan_count"] == book.count()

@@ -6,6 +6,7 @@ from riskbook.operators import applications, keys, marts, portfolio
 from riskbook.plans.loading import loan_book
 from riskbook.sources import tables
 from riskbook.sources.uploads import tokenize
+from riskbook.workspace import stored
 
 
 def plan(df) -> str:
@@ -39,7 +40,7 @@ def test_filters_and_columns_reach_the_scan(spark, sf_dir):
 
 def test_dimensions_are_broadcast(spark, sf_dir):
     fact = loan_book(spark, sf_dir)
-    dims = {t: marts.dimension(fact, c, i) for t, c, i in marts.DIMENSIONS}
+    dims = {t: stored(marts.dimension(fact, c, i)) for t, c, i in marts.DIMENSIONS}
     text = plan(marts.star_fact(fact, dims, {t: 10 for t in dims}))
     assert text.count("BroadcastHashJoin") == 3
 
