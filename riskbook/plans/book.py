@@ -8,7 +8,7 @@ report data-quality checks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -36,7 +36,8 @@ from riskbook.sources.stored_order import first_lines
 from riskbook.workspace import Workspace
 
 SCRIPT_LINE_CAP = 500_000
-QUARTILES = (0.25, 0.5, 0.75)
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+QUANTILE_STEPS = 200
 
 
 def dedupe_loan_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,14 +141,23 @@ def data_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_amount_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quartiles of amount per grade, from one sketch per grade."""
+    """Approximate quartiles of amount per grade, from one sketch per grade.
+
+    A sketch answers fixed shares only, so it is asked for every half percent.
+    The answer nearest to the middle of the wanted row is that very row in
+    grades of up to 100 loans, and at most 0.3 % of the rows away in larger ones.
+    """
     fact = loan_book(spark, data_dir).where(F.col("grade").isNotNull() & F.col("loan_amnt").isNotNull())
-    qs = F.percentile_approx("loan_amnt", list(QUARTILES), 10_000)
+    steps = F.percentile_approx("loan_amnt", [i / QUANTILE_STEPS for i in range(QUANTILE_STEPS + 1)], 10_000)
+
+    def quantile(p: float) -> Column:
+        row = F.round(F.lit(p) * (F.col("n") - 1))
+        return F.col("steps")[F.round((row + 0.5) / F.col("n") * QUANTILE_STEPS).cast("int")]
+
     return (
         fact.groupBy("grade")
-        .agg(F.count(F.lit(1)).alias("n"), qs.alias("qs"))
-        .select("grade", "n", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"),
-                F.col("qs")[2].alias("q3"))
+        .agg(F.count(F.lit(1)).alias("n"), steps.alias("steps"))
+        .select("grade", "n", *[quantile(p).alias(name) for name, p in QUARTILES.items()])
         .orderBy("grade")
     )
 

@@ -90,11 +90,18 @@ def dashboard_figures(
 ) -> DataFrame:
     """Every dashboard figure for one filter choice, as (figure, label, metric, value).
 
-    Portfolio figures follow the filters; score figures cover all scores.
+    Portfolio figures follow the filters; the options offered and the score
+    figures cover the whole book.
     """
     chosen = portfolio.filter_portfolio(book, grades, statuses)
     segments = portfolio.segment_risk(chosen)
+    options = portfolio.filter_options(book).withColumn("offered", F.lit(1))
     parts = [
+        _long(options, "filter_options", ["field", "value"], ["offered"]),
+        _long(portfolio.loan_preview(chosen), "loan_preview", ["id", "grade", "loan_status"],
+              ["loan_amnt", "int_rate", "annual_inc"]),
+        _long(score_reports.score_preview(scores), "score_preview", ["id", "risk_segment"],
+              ["default_probability", "risk_score"]),
         _long(portfolio.portfolio_kpis(chosen), "portfolio_kpis", [],
               ["total_loans", "total_exposure", "avg_interest_rate", "avg_annual_income", "risk_rate"]),
         _long(portfolio.status_counts(chosen), "status_counts", ["loan_status"], ["loan_count"]),
@@ -124,14 +131,19 @@ def uploaded_book(kept: DataFrame) -> DataFrame:
     return numbered.withColumn("issue_d", F.lit(None).cast("date")).select(*FACT_COLUMNS)
 
 
-def portfolio_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upload, then refresh every figure for the default filters.
+def portfolio_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    grades: Sequence[str] | None = None,
+    statuses: Sequence[str] | None = None,
+) -> DataFrame:
+    """Upload, then refresh every figure for a choice of grades and statuses.
 
     Accepted uploads replace the book the portfolio figures read, as an upload
-    does on the dashboard; the score figures read the scored loan book, which
-    an upload leaves as it was until the scoring job runs again.
+    does on the dashboard; the score figures read the stored scores of the loan
+    book, which an upload leaves as they were until the scoring job runs again.
     """
-    from riskbook.plans.modeling import score_loan_book
+    from riskbook.plans.modeling import stored_scores
     from riskbook.plans.uploads import parse_files, uploaded_loans
 
     ws = Workspace.create(spark, "dashboard")
@@ -139,8 +151,8 @@ def portfolio_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     ws.replace(rejected, "rejected_uploads")
     uploaded = ws.replace(kept, "uploaded_loans")
     book = ws.replace(uploaded_book(uploaded), "fact_loans") if not uploaded.isEmpty() else loan_book(spark, data_dir)
-    scores = score_loan_book(spark, data_dir)
-    return ws.replace(dashboard_figures(book, scores), "dashboard_figures")
+    scores = stored_scores(spark, data_dir)
+    return ws.replace(dashboard_figures(book, scores, grades, statuses), "dashboard_figures")
 
 
 # Reference SQL of the jobs above, over the raw loan_records table.

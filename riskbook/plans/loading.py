@@ -59,12 +59,14 @@ def scheduled_load(
     typed_path = ws.new_path("typed")
     counts = [F.count_if(F.col(f"_bad_{name}")).alias(name) for name in flags]
     typed.observe(checked, *counts).drop(*[f"_bad_{name}" for name in flags]).write.parquet(typed_path)
+    ws.discard(staged_path)
     raise_on_violations(checked.get, "scheduled load")
 
     typed = spark.read.parquet(typed_path)
     fact = dense_row_ids(typed, "_source_id", "id", n_rows=n_rows).select(*FACT_COLUMNS)
     loaded = Observation("load")
     written = ws.replace(fact.observe(loaded, F.count(F.lit(1)).alias("rows")), table)
+    ws.discard(typed_path)
     shapes = [
         ("extract", n_rows, len(raw.columns)),
         ("transform", n_rows, len(transformed.columns)),
@@ -73,25 +75,21 @@ def scheduled_load(
     return LoadReport(written, shapes, ws)
 
 
-_BOOKS: dict[tuple, Workspace] = {}
+def book_workspace(spark: SparkSession, data_dir: str, label: str) -> Workspace:
+    """Where jobs on the loan file of `data_dir`, as it is now, keep their tables."""
+    return Workspace.of_inputs(spark, label, tables.table_version(spark, data_dir, tables.LOAN_RECORDS))
 
 
 def loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``fact_loans`` of the loan file in `data_dir`, loaded once per session.
+    """``fact_loans`` of the loan file in `data_dir`, loaded once per delivery.
 
-    Reports and models read the typed book the scheduled load writes; within
-    one session the load runs once per set of input files and later calls
-    read the written table.
+    Reports and models read the typed book the scheduled load writes.  The load
+    runs again only when the files have changed.
     """
-    raw = tables.loan_records(spark, data_dir)
-    key = (id(spark), tables.table_version(spark, data_dir, tables.LOAN_RECORDS))
-    ws = _BOOKS.get(key)
-    if ws is not None and ws.exists(FACT_TABLE):
+    ws = book_workspace(spark, data_dir, "loan_book")
+    if ws.exists(FACT_TABLE):
         return ws.read(FACT_TABLE)
-    ws = Workspace.create(spark, "loan_book")
-    report = scheduled_load(spark, raw, ws)
-    _BOOKS[key] = ws
-    return report.fact
+    return scheduled_load(spark, tables.loan_records(spark, data_dir), ws).fact
 
 
 def ingest_scheduled_loans(spark: SparkSession, data_dir: str) -> DataFrame:

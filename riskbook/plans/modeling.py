@@ -1,7 +1,8 @@
 """Model jobs: label, split, fit, evaluate, save, and score the loan book.
 
-Within one session the default model of a data folder is fitted once (by the
-training job or on first use) and later jobs load it from where it was saved.
+The default model of a loan file is fitted once (by the training job or on first
+use); later jobs, and other sessions with the same shared folder, load it from
+where it was saved.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbook.operators import metrics, modeling, score_reports
-from riskbook.plans.loading import loan_book
+from riskbook.plans.loading import book_workspace, loan_book
 from riskbook.plans.oracle_sql import with_fact_loans
 from riskbook.sources import tables
-from riskbook.workspace import Workspace
+from riskbook.workspace import Workspace, stored
 
 LABEL = modeling.LABEL
 SCORES_TABLE = "loan_risk_scores"
+SAVED_MODEL = "saved_model"  # one row: where the newest fitted pipeline lies
 
 
 @dataclass
@@ -38,13 +40,14 @@ def _split(fact: DataFrame, ws: Workspace) -> DataFrame:
 def evaluation(model: PipelineModel, split: DataFrame) -> DataFrame:
     """(metric, value): split sizes, test AUC and the classification report."""
     test = modeling.predict(model, split.where(F.col("split") == "test"))
-    test = test.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+    prediction = (F.col("probability") > 0.5).cast("int").alias("prediction")
+    test = stored(test.select(LABEL, "probability", prediction))
     sizes = split.groupBy().agg(
         F.count_if(F.col("split") == "train").cast("double").alias("train_rows"),
         F.count_if(F.col("split") == "test").cast("double").alias("test_rows"),
     )
     auc = metrics.roc_auc(test, LABEL, "probability").select(F.col("auc").alias("test_auc"))
-    report = metrics.classification_report(test, LABEL, "prediction")
+    report = stored(metrics.classification_report(test, LABEL, "prediction"))
     by_row = {
         "accuracy": ("precision", "accuracy"),
         "class_1": [("precision", "precision_1"), ("recall", "recall_1"), ("f1", "f1_1")],
@@ -80,6 +83,7 @@ def train_and_evaluate(
     path = ws.new_path("default_model")
     model.write().overwrite().save(path)
     report = ws.replace(evaluation(model, split), "model_metrics")
+    ws.replace(split.sparkSession.createDataFrame([(path,)], "path string"), SAVED_MODEL)
     return TrainedModel(model, path, split, report)
 
 
@@ -91,11 +95,15 @@ def _key(spark: SparkSession, data_dir: str) -> tuple:
 
 
 def trained_model(spark: SparkSession, data_dir: str) -> TrainedModel:
-    """The session's default model for `data_dir`, fitted on first use."""
+    """The default model for `data_dir`: the saved one, or fitted on first use."""
     key = _key(spark, data_dir)
     if key not in _MODELS:
-        ws = Workspace.create(spark, "default_model")
-        _MODELS[key] = train_and_evaluate(loan_book(spark, data_dir), ws)
+        ws = book_workspace(spark, data_dir, "default_model")
+        if ws.exists(SAVED_MODEL):
+            path = ws.read(SAVED_MODEL).first()["path"]
+            _MODELS[key] = TrainedModel(load_model(path), path, ws.read("training_split"), ws.read("model_metrics"))
+        else:
+            _MODELS[key] = train_and_evaluate(loan_book(spark, data_dir), ws)
     return _MODELS[key]
 
 
@@ -124,7 +132,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits, evaluates and saves the default model; returns its metrics."""
-    ws = Workspace.create(spark, "default_model")
+    ws = book_workspace(spark, data_dir, "default_model")
     trained = train_and_evaluate(loan_book(spark, data_dir), ws)
     _MODELS[_key(spark, data_dir)] = trained
     return trained.metrics
@@ -161,10 +169,16 @@ def score_book(fact: DataFrame, model: PipelineModel) -> DataFrame:
 def score_loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores the book with the saved model and replaces loan_risk_scores."""
     model = load_model(trained_model(spark, data_dir).path)
-    ws = Workspace.create(spark, "scoring")
+    ws = book_workspace(spark, data_dir, "scoring")
     return ws.replace(score_book(loan_book(spark, data_dir), model), SCORES_TABLE)
 
 
+def stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the last scoring of the book wrote; scores it if none has run yet."""
+    ws = book_workspace(spark, data_dir, "scoring")
+    return ws.read(SCORES_TABLE) if ws.exists(SCORES_TABLE) else score_loan_book(spark, data_dir)
+
+
 TRAINING_SET_SQL = with_fact_loans("""
 SELECT id, loan_amnt, int_rate, installment, annual_inc, grade, home_ownership, term,
        CAST(coalesce(loan_status IN ('Charged Off', 'Default', 'Late (31-120 days)',

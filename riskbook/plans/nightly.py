@@ -87,7 +87,7 @@ class NightlyRefresh:
 
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the nightly chain; returns the run-log records it appended."""
-    ws = Workspace.create(spark, "nightly")
+    ws = Workspace.shared(spark, "nightly", data_dir)
     log = RunLog(ws)
     log.ensure(tables.run_logs(spark, data_dir))
     return NightlyRefresh(spark, data_dir, ws, log).run()

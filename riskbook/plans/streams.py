@@ -1,7 +1,8 @@
 """Streaming jobs over the folder's request and extract files.
 
-Each job runs every micro-batch available now and stops; its checkpoint lets
-a later run resume where this one ended.
+Each job runs every micro-batch available now and stops.  With a shared folder in
+the session's settings (``spark.riskbook.shared.dir``) its outputs and checkpoint
+lie there, and the next run, in any session, resumes where this one ended.
 """
 
 from __future__ import annotations
@@ -37,26 +38,37 @@ def update_stream(spark: SparkSession, data_dir: str, ws: Workspace) -> LoanUpda
     )
 
 
+def _requests_workspace(spark: SparkSession, data_dir: str) -> Workspace:
+    return Workspace.shared(spark, "application_stream", data_dir)
+
+
+def _updates_workspace(spark: SparkSession, data_dir: str) -> Workspace:
+    """A new loan file starts a new stream, which applies all extracts to it."""
+    return Workspace.shared(
+        spark, "update_stream", data_dir, tables.table_version(spark, data_dir, tables.LOAN_RECORDS)
+    )
+
+
 def score_application_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    stream = application_stream(spark, data_dir, Workspace.create(spark, "application_stream"))
+    stream = application_stream(spark, data_dir, _requests_workspace(spark, data_dir))
     stream.run_available()
     return stream.scores()
 
 
 def stream_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    stream = application_stream(spark, data_dir, Workspace.create(spark, "application_stream"))
+    stream = application_stream(spark, data_dir, _requests_workspace(spark, data_dir))
     stream.run_available(segment_counts=True)
     return stream.segment_counts()
 
 
 def ingest_loan_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = Workspace.create(spark, "update_stream")
+    ws = _updates_workspace(spark, data_dir)
     stream = update_stream(spark, data_dir, ws)
     stream.run_available()
     return ws.replace(stream.current(), "current_loans")
 
 
 def stream_latest_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    stream = update_stream(spark, data_dir, Workspace.create(spark, "update_stream"))
+    stream = update_stream(spark, data_dir, _updates_workspace(spark, data_dir))
     stream.run_available(status_counts=True)
     return stream.status_counts()

@@ -1,6 +1,6 @@
 """Warehouse rebuild: three dimensions, the star fact and three marts.
 
-Every table is dropped and rebuilt from ``fact_loans`` on each run.  Parquet
+Every table is rebuilt from ``fact_loans`` on each run.  Parquet
 tables have no multi-table transaction, so the rebuild is repeatable (a rerun
 on the same input gives the same tables) but not atomic.
 """
@@ -44,8 +44,6 @@ def write_dimensions(fact: DataFrame, ws: Workspace) -> tuple[dict[str, DataFram
 def build_warehouse(fact: DataFrame, ws: Workspace) -> DataFrame:
     """Rebuilds the seven tables in `ws`; returns (table_name, row_count) by name."""
     spark = ws.spark
-    for name in WAREHOUSE_TABLES:
-        spark.sql(f"DROP TABLE IF EXISTS {ws.qualified(name)}")
     dims, dim_rows = write_dimensions(fact, ws)
     counts = dict(dim_rows)
     written = {

@@ -46,9 +46,11 @@ def test_first_lines_keeps_stored_order(spark, tmp_path):
     assert sorted(got) == sorted(stored[:20])
 
 
-def test_approx_quartiles_rank_error(spark, sf_dir):
-    got = book.approx_amount_quartiles(spark, sf_dir).collect()
-    _, rows = duckdb_rows(sf_dir, book.with_fact_loans(
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_approx_quartiles_rank_error(spark, data_root, size):
+    folder = f"{data_root}/{size}"
+    got = book.approx_amount_quartiles(spark, folder).collect()
+    _, rows = duckdb_rows(folder, book.with_fact_loans(
         "SELECT grade, loan_amnt FROM fact_loans WHERE grade IS NOT NULL AND loan_amnt IS NOT NULL"))
     by_grade = {}
     for g, x in rows:
@@ -60,8 +62,9 @@ def test_approx_quartiles_rank_error(spark, sf_dir):
         assert r.n == n
         for p, v in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
             pos = [i for i, x in enumerate(xs) if x == v]
-            # Below 100 values the stated bound is under one rank; one rank is the best possible.
-            assert pos and min(abs(i - p * (n - 1)) for i in pos) <= max(0.01 * n, 1.0)
+            # The nearest whole position is right where none lies within the bound.
+            nearest = abs(round(p * (n - 1)) - p * (n - 1))
+            assert pos and min(abs(i - p * (n - 1)) for i in pos) <= max(0.01 * n, nearest)
 
 
 def test_csv_scan_reads_text_and_fails_early(spark, tmp_path):
