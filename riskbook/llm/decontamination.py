@@ -41,6 +41,8 @@ MIN_COMMON_WITH_ANSWER = 0.6
 SHORT_ITEM_WORDS = 8
 LEAST_ITEM_WORDS = 3
 BLOCK_ITEMS = 256
+# Texts looked at in one step: a step's arrays take some 50 times as much.
+STEP_BYTES = 1 << 19
 
 _LETTERS = bytes([*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
 _BETWEEN_WORDS = ~byte_set(_LETTERS)
@@ -84,7 +86,7 @@ def _sketch(terms: Terms, test: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages, found, sums = 0, np.zeros(n, np.int64), np.zeros((k, n))
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", STEP_BYTES):
                 words, first = _words(Texts.of(part.column("text")))
                 sizes = np.diff(first)
                 each = -(-sizes // WINDOW)
@@ -243,7 +245,7 @@ def _blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Benchmark]:
 def _per_slice(bench: Benchmark, rows: Callable) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", STEP_BYTES):
                 yield rows(part, _leaks(Texts.of(part.column("text")), bench))
 
     return run
