@@ -93,8 +93,11 @@ def loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_scheduled_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs the scheduled load of `data_dir`'s loan file; returns fact_loans."""
-    ws = Workspace.create(spark, "scheduled_load")
+    """Runs the scheduled load of `data_dir`'s loan file; returns fact_loans.
+
+    Reports and models on the same file read what it wrote.
+    """
+    ws = book_workspace(spark, data_dir, "loan_book")
     return scheduled_load(spark, tables.loan_records(spark, data_dir), ws).fact
 
 

@@ -81,7 +81,7 @@ class LoanUpdateStream:
     def _status_counts_after(self, batch_id: int) -> DataFrame:
         """Loans per status once batch `batch_id` is applied.
 
-        The whole book is counted before the first batch only.  Later ones start
+        The whole book is counted with the first batch only.  Later ones start
         from the last counts and look up the loans changed since then.
         """
         records = as_current(self.records).select(*STATUS_LINE)
@@ -89,9 +89,9 @@ class LoanUpdateStream:
         counted = read_batches(self.spark, self.status_counts_path, STATUS_COUNTS_SCHEMA).where(F.col("batch") < batch_id)
         last = counted.agg(F.max("batch")).first()[0]
         if last is None:
-            last, before = -1, _per_status(latest_per_loan(records), 1)
-        else:
-            before = counted.where(F.col("batch") == last).drop("batch")
+            applied = changes.where(F.col("batch") <= batch_id).drop("batch")
+            return _per_status(latest_per_loan(records.unionByName(applied)), 1)
+        before = counted.where(F.col("batch") == last).drop("batch")
         is_new = F.col("batch") > last
         new = changes.where(is_new & (F.col("batch") <= batch_id)).drop("batch")
         touched = new.select("id").distinct()
