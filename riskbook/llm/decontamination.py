@@ -5,8 +5,9 @@
    passages (rows) over those terms (columns): every task adds up its rows'
    share, so only one row per term leaves the tasks' sum.
 2. The leading singular directions, completed by what they miss of the benchmark
-   items, span a latent space that holds every item whole.  A second pass maps
-   overlapping windows of every document there and keeps those close to an item.
+   items, span a latent space that holds every item whole, in parts no longer than
+   a window.  A second pass compares overlapping windows of every document with
+   the parts there and keeps those close to one.
 3. Each such place is then compared word by word: it is a leak if the longest
    common subsequence has most of the item's words, or a good part of them with
    the item's answer, its last sentence.
@@ -40,7 +41,9 @@ MIN_COMMON_WITH_ANSWER = 0.6
 # LEAST_ITEM_WORDS an item can't be told from chance and is not looked for.
 SHORT_ITEM_WORDS = 8
 LEAST_ITEM_WORDS = 3
-BLOCK_ITEMS = 256
+BLOCK_PARTS = 512
+# Steps of STRIDE words compared with all parts at a time.
+STEPS = 512
 # Texts looked at in one step: a step's arrays take some 50 times as much.
 STEP_BYTES = 1 << 19
 
@@ -110,7 +113,8 @@ def _sketch(terms: Terms, test: np.ndarray):
 
 @dataclass
 class Benchmark:
-    """A block of items with their terms, weights and latent vectors."""
+    """A block of items with their terms and weights, the item of each part, and
+    each term's product with each part in the latent space."""
 
     ids: list
     items: list[np.ndarray]
@@ -118,8 +122,14 @@ class Benchmark:
     terms: Terms
     weights: np.ndarray
     unknown: float
-    space: np.ndarray
-    latent: np.ndarray
+    part_item: np.ndarray
+    products: np.ndarray
+
+
+def _parts(n_words: int) -> list[tuple[int, int]]:
+    """Where the parts of an item begin and end; all have WINDOW words if the item has."""
+    ends = [min(k + WINDOW, n_words) for k in range(0, n_words, WINDOW)]
+    return [(max(end - WINDOW, 0), end) for end in ends]
 
 
 def _fit(docs: DataFrame, ids: list, texts: list[str]) -> Benchmark:
@@ -141,12 +151,16 @@ def _fit(docs: DataFrame, ids: list, texts: list[str]) -> Benchmark:
     values, vectors = np.linalg.eigh((test / weights[:, None]).T @ sketch)
     values, vectors = values[values > 1e-9 * max(values.max(), 1e-9)], vectors[:, values > 1e-9 * max(values.max(), 1e-9)]
     leading = np.linalg.svd(sketch @ vectors / np.sqrt(values), full_matrices=False)[0] if len(values) else np.zeros((n, 0))
-    vectors = np.stack([np.bincount(np.searchsorted(terms.hashes, x), minlength=n) * weights for x in items])
+    parts = [(k, x[a:b]) for k, x in enumerate(items) for a, b in _parts(len(x))]
+    vectors = np.stack([np.bincount(np.searchsorted(terms.hashes, x), minlength=n) * weights for _, x in parts])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
     missed = vectors - (vectors @ leading) @ leading.T
     _, kept, rest = np.linalg.svd(missed, full_matrices=False)
-    space = np.concatenate([leading, rest[kept > 1e-6].T], axis=1).astype(np.float32)
-    return Benchmark(ids, items, answers, terms, weights, float(np.log(found[0] + 2)), space, vectors.astype(np.float32) @ space)
+    space = np.concatenate([leading, rest[kept > 1e-6].T], axis=1)
+    products = (weights[:, None] * space) @ (vectors @ space).T
+    part_item = np.array([k for k, _ in parts])
+    products[:, [len(items[k]) < SHORT_ITEM_WORDS for k in part_item]] = 0
+    return Benchmark(ids, items, answers, terms, weights, float(np.log(found[0] + 2)), part_item, products.astype(np.float32))
 
 
 def common_words(a: np.ndarray, b: np.ndarray) -> int:
@@ -171,48 +185,50 @@ def _word_for_word(item: np.ndarray, words: np.ndarray, first: np.ndarray, start
     return np.unique(owner[same])
 
 
+def _places(words: np.ndarray, first: np.ndarray, at: np.ndarray, term: np.ndarray, bench: Benchmark) -> dict[tuple[int, int], list[tuple[int, int]]]:
+    """The windows close to a part of an item, by text and item."""
+    weight = np.full(len(words), bench.unknown ** 2)
+    weight[at] = bench.weights[term] ** 2
+    mass = np.concatenate(([0.0], np.cumsum(weight)))
+    # A window is a step of STRIDE words and the one after it.
+    each = -(-np.diff(first) // STRIDE)
+    before = np.cumsum(each) - each
+    owner = np.repeat(np.arange(len(each)), each)
+    begin = first[owner] + (np.arange(len(owner)) - before[owner]) * STRIDE
+    end = np.minimum(begin + WINDOW, first[owner + 1])
+    goes_on = np.append(owner[1:] == owner[:-1], False)
+    text = np.searchsorted(first, at, "right") - 1
+    step = before[text] + (at - first[text]) // STRIDE
+    places: dict[tuple[int, int], list[tuple[int, int]]] = {}
+    for k in range(0, len(owner), STEPS):
+        a, b = np.searchsorted(step, (k, k + STEPS + 1))
+        if a == b:
+            continue
+        cuts = np.flatnonzero(np.concatenate(([True], step[a + 1: b] != step[a: b - 1])))
+        sums = np.zeros((STEPS + 1, len(bench.part_item)), np.float32)
+        sums[step[a:b][cuts] - k] = np.add.reduceat(bench.products[term[a:b]], cuts)
+        n = min(STEPS, len(owner) - k)
+        close = sums[:n] + sums[1: n + 1] * goes_on[k: k + n, None]
+        length = np.sqrt(mass[end[k: k + n]] - mass[begin[k: k + n]])
+        for window, part in np.argwhere((close >= MIN_COSINE * length[:, None]) & (close > 0)).tolist():
+            places.setdefault((int(owner[k + window]), int(bench.part_item[part])), []).append((int(begin[k + window]), int(end[k + window])))
+    return places
+
+
 def _leaks(texts: Texts, bench: Benchmark) -> list[tuple[int, int, float]]:
     """(text, item, share of the item's words found in order) for each leak."""
     words, first = _words(texts)
     at, term = bench.terms.find(words)
     if not len(at):
         return []
-    weight = np.full(len(words), bench.unknown ** 2)
-    weight[at] = bench.weights[term] ** 2
-    mass = np.concatenate(([0.0], np.cumsum(weight)))
-    weight[:] = 0
-    weight[at] = bench.weights[term] ** 2
-    shared = np.concatenate(([0.0], np.cumsum(weight)))
-    sizes = np.diff(first)
-    each = np.where(sizes > 0, np.maximum(-(-(sizes - WINDOW) // STRIDE), 0) + 1, 0)
-    owner = np.repeat(np.arange(len(texts)), each)
-    begin = first[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(each) - each, each)) * STRIDE
-    end = np.minimum(begin + WINDOW, first[owner + 1])
-    # A window that is mostly words no item has can't be close to one.
-    norm = mass[end] - mass[begin]
-    near = shared[end] - shared[begin] >= MIN_COSINE ** 2 / 2 * norm
-    owner, begin, end, norm = owner[near], begin[near], end[near], norm[near]
-    places: dict[tuple[int, int], list[tuple[int, int]]] = {}
-    for k in range(0, len(owner), 4096):
-        a, b = np.searchsorted(at, begin[k: k + 4096]), np.searchsorted(at, end[k: k + 4096])
-        latent = np.zeros((len(a), bench.space.shape[1]), np.float32)
-        for step in range(int((b - a).max())):
-            has = np.flatnonzero(a + step < b)
-            which = term[a[has] + step]
-            latent[has] += bench.space[which] * bench.weights[which, None].astype(np.float32)
-        length = np.sqrt(np.maximum(norm[k: k + 4096], (latent ** 2).sum(axis=1)))
-        for window, item in zip(*np.nonzero(latent @ bench.latent.T >= MIN_COSINE * length[:, None])):
-            places.setdefault((int(owner[k + window]), int(item)), []).append((int(begin[k + window]), int(end[k + window])))
     found = []
     for item, wanted in enumerate(bench.items):
         if len(wanted) < SHORT_ITEM_WORDS:
             begins = at[term == np.searchsorted(bench.terms.hashes, wanted[0])]
             found += [(int(text), item, 1.0) for text in _word_for_word(wanted, words, first, begins)]
-    for (text, item), spans in places.items():
+    for (text, item), spans in _places(words, first, at, term, bench).items():
         wanted, best = bench.items[item], 0.0
-        if len(wanted) < SHORT_ITEM_WORDS:
-            continue
-        reach = len(wanted) // 2 + STRIDE
+        reach = len(wanted) + STRIDE  # the window may hold either end of the item
         for a, b in _joined(spans, reach):
             around = words[max(a - reach, first[text]): min(b + reach, first[text + 1])]
             share = common_words(wanted, around) / len(wanted)
@@ -228,7 +244,7 @@ def _joined(spans: list[tuple[int, int]], reach: int) -> list[tuple[int, int]]:
     """Neighbouring windows as one place, as long as it is no longer than an item's reach."""
     out: list[tuple[int, int]] = []
     for a, b in sorted(spans):
-        if out and a <= out[-1][1] and b - out[-1][0] <= 2 * reach:
+        if out and a <= out[-1][1] and b - out[-1][0] <= reach:
             out[-1] = (out[-1][0], b)
         else:
             out.append((a, b))
@@ -237,8 +253,15 @@ def _joined(spans: list[tuple[int, int]], reach: int) -> list[tuple[int, int]]:
 
 def _blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Benchmark]:
     rows = [r for r in benchmark.select("item_id", "text").where("text IS NOT NULL").distinct().orderBy("item_id", "text").collect() if len(_words_of([r["text"]])[0]) >= LEAST_ITEM_WORDS]
-    for k in range(0, len(rows), BLOCK_ITEMS):
-        block = rows[k: k + BLOCK_ITEMS]
+    block, parts = [], 0
+    for row in rows:
+        more = len(_parts(len(_words_of([row["text"]])[0])))
+        if block and parts + more > BLOCK_PARTS:
+            yield _fit(docs, [r["item_id"] for r in block], [r["text"] for r in block])
+            block, parts = [], 0
+        block.append(row)
+        parts += more
+    if block:
         yield _fit(docs, [r["item_id"] for r in block], [r["text"] for r in block])
 
 

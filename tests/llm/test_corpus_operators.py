@@ -202,6 +202,16 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark, empty):
     assert decontamination.benchmark_leaks(empty, benchmark).count() == 0
 
 
+def test_long_items_are_found_wherever_a_copy_stands(spark):
+    r = random.Random(6)
+    invented = ["".join(r.choices("bcdfgaeiou", k=r.randint(4, 9))) for _ in range(3000)]
+    items = [" ".join(r.choices(invented, k=n)) for n in (150, 300, 601)]
+    rows = [(k, " ".join([*r.choices(invented, k=37 * k), item, *r.choices(invented, k=90)])) for k, item in enumerate(items)]
+    benchmark, docs = spark.createDataFrame(list(enumerate(items)), "item_id long, text string"), spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontamination.benchmark_leaks(docs, benchmark).collect()
+    assert sorted(tuple(x) for x in found) == [(0, 0, 1.0), (1, 1, 1.0), (2, 2, 1.0)]
+
+
 @pytest.mark.parametrize("window", [50, 7])
 def test_repeated_passages(docs, texts, empty, window):
     seen, expected = set(), {}
