@@ -7,7 +7,8 @@
 2. The leading singular directions, completed by what they miss of the benchmark
    items, span a latent space that holds every item whole, in parts no longer than
    a window.  A second pass compares overlapping windows of every document with
-   the parts there and keeps those close to one.
+   the parts there and keeps those that have much of a part's weight.  Other words
+   in a window don't count, so neither they nor the size of the corpus hide a copy.
 3. Each such place is then compared word by word: it is a leak if the longest
    common subsequence has most of the item's words, or a good part of them with
    the item's answer, its last sentence.
@@ -34,7 +35,9 @@ from riskbook.sources.tables import read_table
 WINDOW = 24
 STRIDE = 12
 DIRECTIONS = 16
-MIN_COSINE = 0.4
+# Share of a part's weight that a window must have.  Of the two windows over a
+# whole copy of a part, one has at least half.
+MIN_WEIGHT = 0.4
 MIN_COMMON = 0.8
 MIN_COMMON_WITH_ANSWER = 0.6
 # Shorter items are leaks where they stand word for word; with fewer than
@@ -113,17 +116,15 @@ def _sketch(terms: Terms, test: np.ndarray):
 
 @dataclass
 class Benchmark:
-    """A block of items with their terms and weights, the item of each part, and
-    each term's product with each part in the latent space."""
+    """A block of items with their terms, the item of each part, and the share of
+    each part's weight that a term has, by their product in the latent space."""
 
     ids: list
     items: list[np.ndarray]
     answers: list[np.ndarray]
     terms: Terms
-    weights: np.ndarray
-    unknown: float
     part_item: np.ndarray
-    products: np.ndarray
+    shares: np.ndarray
 
 
 def _parts(n_words: int) -> list[tuple[int, int]]:
@@ -152,15 +153,16 @@ def _fit(docs: DataFrame, ids: list, texts: list[str]) -> Benchmark:
     values, vectors = values[values > 1e-9 * max(values.max(), 1e-9)], vectors[:, values > 1e-9 * max(values.max(), 1e-9)]
     leading = np.linalg.svd(sketch @ vectors / np.sqrt(values), full_matrices=False)[0] if len(values) else np.zeros((n, 0))
     parts = [(k, x[a:b]) for k, x in enumerate(items) for a, b in _parts(len(x))]
-    vectors = np.stack([np.bincount(np.searchsorted(terms.hashes, x), minlength=n) * weights for _, x in parts])
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    vectors = np.stack([np.isin(terms.hashes, x) * weights for _, x in parts])
+    lengths = np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    vectors /= lengths
     missed = vectors - (vectors @ leading) @ leading.T
     _, kept, rest = np.linalg.svd(missed, full_matrices=False)
     space = np.concatenate([leading, rest[kept > 1e-6].T], axis=1)
-    products = (weights[:, None] * space) @ (vectors @ space).T
+    shares = (weights[:, None] * space) @ (vectors @ space).T / lengths.T
     part_item = np.array([k for k, _ in parts])
-    products[:, [len(items[k]) < SHORT_ITEM_WORDS for k in part_item]] = 0
-    return Benchmark(ids, items, answers, terms, weights, float(np.log(found[0] + 2)), part_item, products.astype(np.float32))
+    shares[:, [len(items[k]) < SHORT_ITEM_WORDS for k in part_item]] = 0
+    return Benchmark(ids, items, answers, terms, part_item, shares.astype(np.float32))
 
 
 def common_words(a: np.ndarray, b: np.ndarray) -> int:
@@ -185,33 +187,35 @@ def _word_for_word(item: np.ndarray, words: np.ndarray, first: np.ndarray, start
     return np.unique(owner[same])
 
 
-def _places(words: np.ndarray, first: np.ndarray, at: np.ndarray, term: np.ndarray, bench: Benchmark) -> dict[tuple[int, int], list[tuple[int, int]]]:
-    """The windows close to a part of an item, by text and item."""
-    weight = np.full(len(words), bench.unknown ** 2)
-    weight[at] = bench.weights[term] ** 2
-    mass = np.concatenate(([0.0], np.cumsum(weight)))
+def _places(first: np.ndarray, at: np.ndarray, term: np.ndarray, bench: Benchmark) -> dict[tuple[int, int], list[tuple[int, int]]]:
+    """The windows that have much of a part of an item, by text and item."""
     # A window is a step of STRIDE words and the one after it.
     each = -(-np.diff(first) // STRIDE)
     before = np.cumsum(each) - each
     owner = np.repeat(np.arange(len(each)), each)
-    begin = first[owner] + (np.arange(len(owner)) - before[owner]) * STRIDE
-    end = np.minimum(begin + WINDOW, first[owner + 1])
-    goes_on = np.append(owner[1:] == owner[:-1], False)
     text = np.searchsorted(first, at, "right") - 1
     step = before[text] + (at - first[text]) // STRIDE
+    # Only steps of windows whose terms could make up enough of any part are compared.
+    most = np.bincount(step, bench.shares.max(axis=1)[term], len(owner))
+    near = most + np.append(most[1:] * (owner[1:] == owner[:-1]), 0) >= MIN_WEIGHT * 0.999
+    kept = np.flatnonzero(near | np.append(False, near[:-1]))
+    used = np.flatnonzero((near | np.append(False, near[:-1]))[step])
+    term, step = term[used], np.searchsorted(kept, step[used])
+    owner, begin = owner[kept], first[owner[kept]] + (kept - before[owner[kept]]) * STRIDE
+    goes_on = np.append((owner[1:] == owner[:-1]) & (np.diff(kept) == 1), False)
     places: dict[tuple[int, int], list[tuple[int, int]]] = {}
-    for k in range(0, len(owner), STEPS):
+    for k in range(0, len(kept), STEPS):
         a, b = np.searchsorted(step, (k, k + STEPS + 1))
         if a == b:
             continue
         cuts = np.flatnonzero(np.concatenate(([True], step[a + 1: b] != step[a: b - 1])))
         sums = np.zeros((STEPS + 1, len(bench.part_item)), np.float32)
-        sums[step[a:b][cuts] - k] = np.add.reduceat(bench.products[term[a:b]], cuts)
-        n = min(STEPS, len(owner) - k)
-        close = sums[:n] + sums[1: n + 1] * goes_on[k: k + n, None]
-        length = np.sqrt(mass[end[k: k + n]] - mass[begin[k: k + n]])
-        for window, part in np.argwhere((close >= MIN_COSINE * length[:, None]) & (close > 0)).tolist():
-            places.setdefault((int(owner[k + window]), int(bench.part_item[part])), []).append((int(begin[k + window]), int(end[k + window])))
+        sums[step[a:b][cuts] - k] = np.add.reduceat(bench.shares[term[a:b]], cuts)
+        n = min(STEPS, len(kept) - k)
+        sums[:n] += sums[1: n + 1] * goes_on[k: k + n, None]
+        for window, part in zip(*(x.tolist() for x in np.nonzero(sums[:n] >= MIN_WEIGHT))):
+            start = int(begin[k + window])
+            places.setdefault((int(owner[k + window]), int(bench.part_item[part])), []).append((start, min(start + WINDOW, int(first[owner[k + window] + 1]))))
     return places
 
 
@@ -226,7 +230,7 @@ def _leaks(texts: Texts, bench: Benchmark) -> list[tuple[int, int, float]]:
         if len(wanted) < SHORT_ITEM_WORDS:
             begins = at[term == np.searchsorted(bench.terms.hashes, wanted[0])]
             found += [(int(text), item, 1.0) for text in _word_for_word(wanted, words, first, begins)]
-    for (text, item), spans in _places(words, first, at, term, bench).items():
+    for (text, item), spans in _places(first, at, term, bench).items():
         wanted, best = bench.items[item], 0.0
         reach = len(wanted) + STRIDE  # the window may hold either end of the item
         for a, b in _joined(spans, reach):

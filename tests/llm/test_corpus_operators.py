@@ -212,6 +212,17 @@ def test_long_items_are_found_wherever_a_copy_stands(spark):
     assert sorted(tuple(x) for x in found) == [(0, 0, 1.0), (1, 1, 1.0), (2, 2, 1.0)]
 
 
+def test_short_items_of_common_words_are_found_among_rare_ones(spark):
+    r = random.Random(7)
+    common = ["".join(r.choices("bcdfgaeiou", k=5)) for _ in range(60)]
+    items = [" ".join(r.sample(common, 10)) for _ in range(20)]
+    rare = iter(f"rare{k}" for k in range(100_000))
+    rows = [(k, " ".join([*(next(rare) for _ in range(30 + k)), item, *(next(rare) for _ in range(40))])) for k, item in enumerate(items)]
+    rows += [(100 + k, " ".join(r.choice(common) if j % 3 else next(rare) for j in range(400))) for k in range(40)]
+    benchmark, docs = spark.createDataFrame(list(enumerate(items)), "item_id long, text string"), spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(k, k) for k in range(20)} <= {(x.doc_id, x.item_id) for x in decontamination.benchmark_leaks(docs, benchmark).collect()}
+
+
 @pytest.mark.parametrize("window", [50, 7])
 def test_repeated_passages(docs, texts, empty, window):
     seen, expected = set(), {}
