@@ -1,9 +1,10 @@
 """Conversations in reply order from messages that quote each other.
 
 A message may quote others by lines that start with >, one more > for each level.
-Quoted passages are normalised and hashed, and joined to the message that first
-said them: in the same conversation if it is there, else anywhere.  The first
-quote of the outermost level tells what a message replies to.  Following replies
+Quoted passages, their paragraphs and their lines are normalised and hashed, and
+joined to the message that first said them: in the same conversation if it is
+there, else anywhere.  A passage comes from the message that most of it leads to,
+so a quote may leave out any paragraphs or lines.  The first quote of the outermost level tells what a message replies to.  Following replies
 up to their start gives each message its conversation and its depth there; quotes
 are gone from the text.
 
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from riskbook.llm.corpus import written
 
 QUOTED = r"^[ \t]*>"
-# The line by which mail programs introduce a quote.
-INTRODUCTION = r"(?m)^On .{1,200} wrote:[ \t]*$"
+# The line by which mail programs introduce a quote, after the marks of its own level.
+INTRODUCTION = r"(?m)^((?:(?:[ \t]*>)+ ?)?)On .{1,200} wrote:[ \t]*$"
 _GAP = "\u0001"
 
 
@@ -41,12 +42,19 @@ def normalised(text: Column) -> Column:
 
 
 def _passages(body: Column) -> Column:
-    """Normalised unquoted passages of a body, in order."""
-    return F.filter(F.transform(F.split(_lines(body, False), _GAP), normalised), lambda x: x != "")
+    """Unquoted passages of a body, in order."""
+    return F.filter(F.split(_lines(body, False), _GAP), lambda x: normalised(x) != "")
+
+
+def _parts(passage: Column) -> Column:
+    """A passage, its paragraphs and its lines, normalised, each once."""
+    parts = F.concat(F.array(passage), F.split(passage, r"\n\s*\n"), F.split(passage, "\n"))
+    return F.array_distinct(F.filter(F.transform(parts, normalised), lambda x: x != ""))
 
 
 def quoted_passages(messages: DataFrame) -> DataFrame:
-    """id, level (1 for the outermost), place and hash of every quoted passage."""
+    """id, level (1 for the outermost) and place of every quoted passage, with hash
+    and size of each of its parts and the sizes' total."""
     body = _lines(F.col("text"), True)
     level, out = 1, None
     rows = messages.where(F.col("text").rlike("(?m)" + QUOTED)).select("id", body.alias("body"))
@@ -59,14 +67,17 @@ def quoted_passages(messages: DataFrame) -> DataFrame:
         level += 1
     if out is None:
         out = messages.limit(0).select("id", F.lit(0).alias("level"), F.lit(0).alias("place"), F.lit("").alias("passage"))
-    return out.select("id", "level", "place", F.md5(F.col("passage").cast("binary")).alias("hash"))
+    out = out.select("id", "level", "place", _parts(F.col("passage")).alias("parts"))
+    total = F.aggregate("parts", F.lit(0), lambda size, part: size + F.length(part))
+    return (out.select("id", "level", "place", total.alias("total"), F.explode("parts").alias("part"))
+            .select("id", "level", "place", "total", F.length("part").alias("size"), F.md5(F.col("part").cast("binary")).alias("hash")))
 
 
 def originals(messages: DataFrame) -> DataFrame:
     """conv_id, hash, first: the first message of a conversation to say a passage
-    (a part between quotes, or all it says itself)."""
+    (a stretch between quotes, a paragraph or line of it, or all it says itself)."""
     own = _lines(F.col("text"), False)
-    said = F.array_distinct(F.concat(_passages(F.col("text")), F.array(normalised(own))))
+    said = F.array_distinct(F.concat(F.flatten(F.transform(_passages(F.col("text")), _parts)), F.array(normalised(own))))
     rows = messages.select("id", F.explode(said).alias("passage")).where("passage <> ''")
     return rows.groupBy("id.conv_id", F.md5(F.col("passage").cast("binary")).alias("hash")).agg(F.min("id").alias("first"))
 
@@ -84,15 +95,22 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     have empty content.  Rows that repeat a conv_id and turn are one message
     where they are quoted, and each keeps its row.
     """
-    text = F.regexp_replace(F.coalesce("text", F.lit("")), INTRODUCTION, "")
+    text = F.regexp_replace(F.coalesce("text", F.lit("")), INTRODUCTION, "$1")
     messages = written(messages.select(F.struct("conv_id", "turn").alias("id"), "role", F.regexp_replace(text, "\r\n?", "\n").alias("text")), "messages")
     said = written(originals(messages), "originals")
     anywhere = said.groupBy("hash").agg(F.min("first").alias("anywhere"))
     quotes = quoted_passages(messages)
     linked = (quotes.join(said.select("conv_id", "hash", F.col("first").alias("near")), (quotes.id.conv_id == said.conv_id) & (quotes.hash == said.hash), "left")
-              .select("id", "level", "place", quotes.hash, "near").join(anywhere, "hash", "left"))
-    source = F.when(F.col("near") < F.col("id"), F.col("near")).when(F.col("anywhere") < F.col("id"), F.col("anywhere"))
-    replies = (linked.withColumn("source", source).groupBy("id")
+              .select("id", "level", "place", "total", "size", quotes.hash, "near").join(anywhere, "hash", "left"))
+    near = F.coalesce(F.col("near") < F.col("id"), F.lit(False))
+    source = F.when(near, F.col("near")).when(F.col("anywhere") < F.col("id"), F.col("anywhere"))
+    votes = linked.withColumn("source", source).withColumn("far", ~near).groupBy("id", "level", "place", "total", "far", "source").agg(F.sum("size").alias("agreed"))
+    # A stray line that other conversations have too says nothing: from there most of the
+    # passage must come, as a whole, in paragraphs or in lines.
+    counts = F.col("source").isNotNull() & (~F.col("far") | (3 * F.col("agreed") >= F.col("total")))
+    passages = (votes.groupBy("id", "level", "place").agg(F.min(F.when(counts, F.struct("far", (-F.col("agreed")).alias("order"), "source"))).alias("best"))
+                .select("id", "level", "place", F.col("best.source").alias("source")))
+    replies = (passages.groupBy("id")
                .agg(F.min(F.when(F.col("source").isNotNull(), F.struct("level", "place", "source"))).alias("answers"), F.count("*").alias("n_quotes"), F.count("source").alias("n_linked")))
     replies = written(replies.select("id", F.col("answers.source").alias("reply_to"), "n_quotes", "n_linked"), "replies")
 

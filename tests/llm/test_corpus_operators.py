@@ -305,6 +305,21 @@ def test_quotations_link_to_their_originals(spark):
     assert quotations.link_quotations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
 
 
+def test_partial_quotations_link_too(spark):
+    plan = "Hello,\nthe bridge opens in May.\n\nWho brings the lamps?\nAnd the ropes?\n\nRegards"
+    rows = [  # an invented exchange
+        (1, 0, "user", "Hello,\nanother matter."), (1, 1, "user", plan),
+        (1, 2, "user", "> Who brings the lamps?\n> And the ropes?\n\nI do."),
+        (1, 3, "user", "> Hello,\n> the bridge opens in May.\n\nGood.\n\n> And the ropes?\n\nNot me."),
+        (1, 4, "user", "> I do.\n> On Tue, A wrote:\n> > the bridge opens in May.\n\nThanks."),
+        (2, 0, "user", "> Hello,\n> this was never said before by anyone.\n\nHm."),
+    ]
+    found = {(r.conv_id, r.turn): r for r in quotations.link_quotations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
+    assert [found[1, k].reply_to for k in range(5)] == [None, None, (1, 1), (1, 1), (1, 2)]
+    assert [(found[1, k].n_quotes, found[1, k].n_linked) for k in (2, 3, 4)] == [(1, 1), (2, 2), (2, 2)]
+    assert found[2, 0].reply_to is None
+
+
 def test_words_of_sliced_batches():
     from riskbook.llm.words import SPACES, Texts
 
