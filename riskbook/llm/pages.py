@@ -30,14 +30,16 @@ TRAINING_PAGES = 800
 
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-DROPPED = frozenset("head script style noscript template svg form select textarea button iframe object canvas video audio".split())
+DROPPED = frozenset("head title script style noscript template svg select textarea button iframe object canvas video audio".split())
+# Anything else ends an open head, as its end tag may be left out.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 # A new element of the first kind ends an open one of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol dl table body html".split())
 
 TAG_KINDS = {
     "frame": "html body div section table tbody tr td th center", "main": "article main", "text": "p blockquote pre figcaption dd", "heading": "h1 h2 h3 h4 h5 h6",
-    "list": "ul ol dl li dt", "side": "nav aside footer header menu address dialog",
+    "list": "ul ol dl li dt", "form": "form fieldset legend", "side": "nav aside footer header menu address dialog",
 }
 ATTRIBUTE_KINDS = {
     "main": "article body content entry main post story text",
@@ -69,6 +71,8 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self._end_head(tag == "body")
         if self.dropped or tag in DROPPED:
             if tag in DROPPED:
                 self.dropped += 1
@@ -95,6 +99,13 @@ class Page(HTMLParser):
         self.link_chars.append(0)
         self.open.append((tag, len(self.tag) - 1))
 
+    def _end_head(self, with_content: bool = False) -> None:
+        """Ends the head if it is the innermost open element, or around others too."""
+        for k in range(len(self.open) - 1, 0, -1) if with_content else [len(self.open) - 1]:
+            if self.open[k][0] == "head":
+                return self._end(k)
+        return None
+
     def _end_implied(self, tag: str) -> None:
         ended = ENDS.get(tag, ())
         for k in range(len(self.open) - 1, 0, -1):
@@ -124,6 +135,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.dropped and not data.isspace():
+            self._end_head()
         if self.dropped:
             return
         block = self.open[-1][1]
@@ -224,7 +237,7 @@ def training_page(seed: int) -> str:
               other("notice", "div section", r.choice([words(5, 30), prose(2, "other", 30)])), advert(), other("menu", "div", f'<a href="/">{words(1, 2)}</a> / {words(1, 2)}')]
     after = [other("side", "aside div", links(r.randint(3, 8)) if r.random() < 0.5 else prose(r.randint(1, 4), "other", 40)),
              other("people", "div section", "".join(f'<div class="comment" data-role="other">{prose(r.randint(1, 2), "other", 50)}</div>' for _ in range(r.randint(1, 6)))),
-             other("form", "div", words(3, 15)), advert(), other("people", "div", links(4))]
+             other("form", "div form", words(3, 15)), advert(), other("people", "div", links(4))]
     footer = other("frame", "footer div", r.choice([words(3, 20), f"&copy; {words(3, 12)}" + links(3)]))
     body = [f'<h1 data-role="main">{words(3, 12)}</h1>'] * (r.random() < 0.85)
     for _ in range(r.choice([1, 1, 2, 3, 5, 9])):
@@ -247,6 +260,8 @@ def training_page(seed: int) -> str:
     whole = "".join(parts)
     for _ in range(r.randint(0, 2)):
         whole = f'<div class="{r.choice(["wrapper", "page", "container", "row"])}" data-role="other">{whole}</div>'
+    if r.random() < 0.1:  # some servers put the whole page in a form
+        whole = f'<form action="/" data-role="other">{whole}</form>'
     return f"<html><head><title>{words(2, 6)}</title></head><body data-role=\"other\">{whole}</body></html>"
 
 

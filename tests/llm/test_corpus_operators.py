@@ -279,6 +279,16 @@ def test_main_text_of_held_out_pages():
     assert right >= 180
 
 
+def test_open_heads_and_forms_around_the_page_keep_the_text():
+    model = pages.fit_blocks(300)
+    story = "A sentence about the town, its river and its bridge. " * 5
+    article = f"<article><h1>The town</h1><p>{story}</p><p>{story}</p></article>"
+    wanted = f"The town\n{story.strip()}\n{story.strip()}"
+    htmls = [f"<html><head><title>Town</title><meta charset=utf-8><body>{article}</body></html>", f"<head><title>Town</title><script>x</script>{article}",
+             f"<html><head><title>Town</title></head><body><form action=/><div><select><option>A</select>{article}</div></form></body></html>"]
+    assert pages.main_texts(htmls, model) == [wanted] * 3
+
+
 def test_odd_pages(spark):
     story = "<p>" + "A sentence about the town, its river and its bridge. " * 5
     html = f"<body><nav><a href=/>Home</a></nav><article><h1>A &amp;  B&nbsp;C</h1>{story}<script>x('</p>')</script>{story}</article><footer>&copy; someone"
