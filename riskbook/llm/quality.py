@@ -5,7 +5,8 @@ document goes when that costs it too much of its text.  A line fails as
 
 * punctuation: marks that prose hardly uses outnumber half its words, exclamation
   marks stand at over half its words, or a long line has no sentence mark at all;
-* navigation: separators such as | or » stand between at least every third word;
+* navigation: separators (| » › · •) stand between at least every third word; a
+  bullet before a list item, quotation marks and the dot in l·l separate nothing;
 * boilerplate: a short line with a stock phrase of sites (cookies, logins, rights).
 
 Before that a document must pass two base rules: at least 20 words, and at most
@@ -45,6 +46,21 @@ BOILERPLATE = re.compile(
     re.IGNORECASE)
 
 
+def _wide_separators(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First bytes of the separators » › · •, all their bytes, and first bytes of « ‹."""
+    after = np.concatenate((data, np.zeros(2, np.uint8)))
+    second, third = after[1:-1], after[2:]
+    two, three = data == 0xC2, (data == 0xE2) & (second == 0x80)
+    letter_before = np.concatenate((np.zeros(1, np.uint8), data))[:-1] | 32
+    inside_word = (letter_before == ord("l")) & (third | 32 == ord("l"))
+    pairs = two & ((second == 0xBB) | (second == 0xB7) & ~inside_word)
+    triples = three & ((third == 0xBA) | (third == 0xA2))
+    whole = pairs | triples
+    whole[1:] |= pairs[:-1] | triples[:-1]
+    whole[2:] |= triples[:-2]
+    return pairs | triples, whole, two & (second == 0xAB) | three & (third == 0xB9)
+
+
 def _counts(marks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(marks) + 1, np.int64)
     np.cumsum(marks, out=sums[1:])
@@ -81,7 +97,14 @@ def measure(texts: Texts) -> tuple[dict[str, np.ndarray], tuple[np.ndarray, np.n
     again[np.unique(hashes[full], return_index=True)[1]] = False
     duplicates = np.bincount(line_owner[full][again], minlength=n)
 
-    count = {name: _counts(table[data], begin, end) for name, table in (("symbols", SYMBOLS), ("marks", SENTENCE_MARKS), ("separators", SEPARATORS), ("exclamations", EXCLAMATIONS))}
+    wide, wide_bytes, opening = _wide_separators(data)
+    masks = {"symbols": symbols, "marks": SENTENCE_MARKS[data] & ~wide_bytes, "separators": SEPARATORS[data], "exclamations": EXCLAMATIONS[data], "wide": wide, "opening": opening}
+    count = {name: _counts(mask, begin, end) for name, mask in masks.items()}
+    # Those at either end of a line stand between nothing; » with « is a quotation.
+    first_word = np.searchsorted(starts, begin[full])
+    between = count["wide"] - count["opening"]
+    between[full] -= wide_bytes[starts[first_word]].astype(np.int64) + wide_bytes[ends[first_word + line_words[full] - 1] - 1]
+    count["separators"] += np.maximum(between, 0)
     failed = (2 * count["symbols"] > line_words) | (2 * count["exclamations"] > line_words) | (3 * count["separators"] >= line_words)
     failed |= (line_words >= LONG_LINE_WORDS) & (count["marks"] == 0)
     found = [m.start() for m in BOILERPLATE.finditer(data.tobytes())]

@@ -183,6 +183,16 @@ def test_failed_lines_go_and_prose_stays(spark):
     assert not found[3].kept and found[3].text is None
 
 
+def test_menus_go_whatever_separates_their_links(spark):
+    prose = " ".join(f"Word{k} follows word{k + 1}, as it should." for k in range(12))
+    kept = ["• Buy milk", "« Bonjour »", "»Hallo« rief er", "El col·legi"]
+    menus = [f" {mark} ".join(["Home", "Our team", "News", "Contact"]) for mark in "|»›·•"]
+    long_menu = " ".join(f"several words about part{k}" + " •" * (k % 4 == 0) for k in range(12))
+    text = "\n".join([*kept, *menus, long_menu, prose])
+    row = quality.clean_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.text.split("\n") == [*kept, prose]
+
+
 def test_leaks_are_found_and_clean_texts_left_alone(spark, empty):
     r = random.Random(4)
     invented = ["".join(r.choices("bcdfgaeiou", k=r.randint(3, 9))) for _ in range(3000)]
