@@ -1,10 +1,11 @@
 """Shards of equal row counts that keep linked documents together.
 
-Documents with equal texts are linked.  They start spread over all shards; then,
-round after round, the members of a group move to the shard where most of their
+Documents with equal texts are linked.  Groups that are large for a shard are few
+and placed first, each in one shard if it fits; a group larger than a shard fills
+one shard after the other.  The others start spread over the room left; then,
+round after round until nothing moves, the members of a group move to the shard where most of their
 neighbours are, as far as its quota allows (balanced label propagation).  Every
-link inside a shard is one edge less that is cut.  A group larger than a shard
-fills one shard after the other.
+link inside a shard is one edge less that is cut.
 
 Members of a group are alike, so the rounds move counts per (group, shard), not
 rows: a group is at most one row for each shard, however many documents it has.
@@ -14,17 +15,19 @@ shards up, so that counts differ by at most one.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskbook.llm.corpus import documents, written
 
 SHARDS = 24
-ROUNDS = 5
+# Groups from this part of a shard on are placed first.
+LARGE = 0.1
 # Rows that one task numbers at a time.
 BUCKET_ROWS = 50_000
-# Room that the rounds leave free, as the last step's spread of large groups is
-# even only on average.
+# Room left free, as small groups are let in by lot and fill a shard only on average.
 SPARE = 0.02
 
 
@@ -33,14 +36,28 @@ def _share(*columns: str | Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) / F.lit(1 << 30)
 
 
-def _round(cells: DataFrame, quota: float, seed: int) -> DataFrame:
+def _place_large(sizes: list[tuple[int, int]], room: list[int]) -> list[tuple[int, int, int]]:
+    """(group, shard, n) for groups given with their sizes, largest first; takes from `room`."""
+    placed = []
+    for group, n in sizes:
+        while n and max(room):
+            fits = [shard for shard, free in enumerate(room) if free >= n]
+            shard = min(fits, key=room.__getitem__) if fits else room.index(max(room))
+            taken = min(n, room[shard])
+            placed.append((group, shard, taken))
+            room[shard] -= taken
+            n -= taken
+    return placed
+
+
+def _round(cells: DataFrame, quotas: list[int], seed: int) -> DataFrame:
     """Moves counts towards each group's fullest shard that still has room."""
     rank = F.struct("n", F.xxhash64("group", "shard"))
     # A shard is taken by the groups that are fullest there; others are about to leave it.
     settled = rank == F.max(rank).over(Window.partitionBy("group"))  # a group has a row per shard at most
     load = (cells.withColumn("settled", settled).groupBy("shard")
             .agg(F.sum(F.when(F.col("settled"), F.col("n")).otherwise(0)).alias("load")))  # one row per shard
-    cells = cells.join(F.broadcast(load), "shard").withColumn("room", F.greatest(F.lit(quota) - F.col("load"), F.lit(0.0)))
+    cells = cells.join(F.broadcast(load), "shard").withColumn("room", F.greatest(F.get(F.array(*map(F.lit, quotas)), F.col("shard")) - F.col("load"), F.lit(0)).cast("double"))
     best = (cells.groupBy("group").agg(F.max(F.when(F.col("room") >= 1, F.struct(rank.alias("rank"), "shard", "room"))).alias("best"))
             .select("group", "best.*").select("group", "rank", F.col("shard").alias("target"), F.col("room").alias("target_room")))
     wishes = cells.join(best, "group", "left").withColumn("wish", F.coalesce(rank < F.col("rank"), F.lit(False)))
@@ -51,12 +68,12 @@ def _round(cells: DataFrame, quota: float, seed: int) -> DataFrame:
     # smallest counts come first, up to its part of the room.
     own = Window.partitionBy("group", "wish")
     wished, before = F.sum("n").over(own), F.sum("n").over(own.orderBy("n", "shard")) - F.col("n")
-    allowed = F.when(wished >= quota / 100, F.floor(wished * admitted)).when(_share("group", F.lit(seed)) < admitted, wished).otherwise(0)
+    allowed = F.when(wished >= max(quotas) / 100, F.floor(wished * admitted)).when(_share("group", F.lit(seed)) < admitted, wished).otherwise(0)
     moved = F.greatest(F.lit(0), F.least(F.col("n"), allowed - before))
     moves = wishes.join(F.broadcast(demand), "target", "left").withColumn("moved", F.when(F.col("wish"), moved).otherwise(0).cast("long"))
-    parts = F.array(F.struct("shard", (F.col("n") - F.col("moved")).alias("n")), F.struct(F.col("target").alias("shard"), F.col("moved").alias("n")))
+    parts = F.array(F.struct("shard", (F.col("n") - F.col("moved")).alias("n"), F.lit(0).cast("long").alias("moved")), F.struct(F.col("target").alias("shard"), F.col("moved").alias("n"), "moved"))
     return (moves.select("group", F.explode(parts).alias("part")).select("group", "part.*").where("n > 0")
-            .groupBy("group", "shard").agg(F.sum("n").alias("n")))
+            .groupBy("group", "shard").agg(F.sum("n").alias("n"), F.sum("moved").alias("moved")))
 
 
 def numbered(rows: DataFrame, by: str, key: str, n_rows: int) -> DataFrame:
@@ -74,7 +91,7 @@ def numbered(rows: DataFrame, by: str, key: str, n_rows: int) -> DataFrame:
             .withColumn("number", F.col("begin") + F.col("place")).drop("bucket", "place", "begin"))
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """doc_id, size, text_crc32, law, shard, slot, grown_shard per row of `docs`.
 
     Row counts of shards differ by at most one.  Null texts count as empty; they
@@ -87,18 +104,31 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
     n_rows = rows.count()
     even, extra = divmod(n_rows, shards)
 
-    start = F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int")
-    cells = written(rows.withColumn("shard", start).groupBy("group", "shard").agg(F.count("*").alias("n"))
-                    .withColumn("members", F.sum("n").over(Window.partitionBy("group"))).where("members > 1").drop("members"), "shard-cells")
-    for k in range(rounds):
-        cells = written(_round(cells, even * (1 - SPARE), k), "shard-cells")
+    sizes = rows.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n") >= max(2, LARGE * even)).orderBy(F.desc("n"), "group").collect()  # a few for each shard
+    room = [int(even * (1 - SPARE))] * shards
+    large = rows.sparkSession.createDataFrame(_place_large([tuple(r) for r in sizes], room), "group long, shard int, n long")
 
-    # A group's members spread over its shards in proportion to the counts there.
-    spread = cells.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("shard", "n"))).alias("parts"), F.sum("n").alias("members"))
-    drawn = _share("key", F.lit("member")) * F.col("members")
+    drawn, start, end = _share("key") * max(sum(room), 1), F.lit(0), 0
+    for free in room[:-1]:
+        end += free
+        start = start + (drawn >= end).cast("int")
+    cells = written(rows.join(F.broadcast(large.select("group").distinct()), "group", "left_anti").withColumn("shard", start).groupBy("group", "shard").agg(F.count("*").alias("n"))
+                    .withColumn("members", F.sum("n").over(Window.partitionBy("group"))).where("members > 1").drop("members"), "shard-cells")
+    for k in count():
+        cells = written(_round(cells, room, k), "shard-cells")
+        if cells.where("moved > 0").isEmpty():
+            break
+    cells = cells.select("group", "shard", "n").union(large)
+
+    # A group's members go to its shards in turn, as many as the counts there say.
+    spread = cells.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("shard", "n"))).alias("parts"))
     past = F.aggregate("parts", F.struct(F.lit(0).cast("long").alias("sum"), F.lit(-1).alias("shard")), lambda seen, part: F.struct(
-        (seen["sum"] + part["n"]).alias("sum"), F.when(drawn >= seen["sum"], part["shard"]).otherwise(seen["shard"]).alias("shard")))
-    placed = rows.join(spread, "group", "left").select("doc_id", "size", "text_crc32", "key", F.coalesce(past["shard"], F.lit(-1)).alias("wanted"))
+        (seen["sum"] + part["n"]).alias("sum"), F.when(F.col("number") >= seen["sum"], part["shard"]).otherwise(seen["shard"]).alias("shard")))
+    columns = ["doc_id", "size", "text_crc32", "key"]
+    rows = rows.join(spread, "group", "left")
+    several = F.coalesce(F.size("parts"), F.lit(0)) > 1
+    placed = (rows.where(~several).select(*columns, F.coalesce(F.get("parts", F.lit(0))["shard"], F.lit(-1)).alias("wanted"))
+              .union(numbered(rows.where(several), "group", "key", n_rows).select(*columns, past["shard"].alias("wanted"))))
     placed = written(numbered(placed, "wanted", "key", n_rows), "placed-rows")
 
     # What is over a shard's quota joins the rows without a link and fills the gaps.

@@ -156,6 +156,12 @@ def test_balanced_shards(spark, docs, texts, empty):
     assert sharding.shard_documents(empty).count() == 0
 
 
+def test_copies_for_several_shards_fill_them_one_by_one(spark):
+    rows = spark.range(48_000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'copy', concat('own ', id)) AS text")
+    held = Counter(r.shard for r in sharding.shard_documents(rows, shards=12).where("text_crc32 = crc32('copy')").collect())
+    assert sum(n for _, n in held.most_common(5)) >= 0.98 * 16_000  # 4,000 rows a shard, some room left free
+
+
 def test_quality_figures(docs, texts, empty):
     rows = quality.clean_lines(docs, with_text=False).collect()
     for r in rows:
