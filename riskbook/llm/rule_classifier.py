@@ -28,7 +28,8 @@ from riskbook.llm.corpus import documents, written
 from riskbook.llm.words import SPACES, Texts, byte_set, mix, range_hashes, slices, window_hashes
 from riskbook.sources.tables import read_table
 
-# Labelled rows that the fit reads: those whose doc_id has the smallest hash.
+# Labelled rows that the fit reads at most.  If there are more, hashes of their ids
+# choose a share of them that stays a tenth below this.
 MAX_LABELLED = 20_000
 TREES, DEPTH = 30, 3
 PENALTY = 5e-4
@@ -187,7 +188,9 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def fit_quality(statistics: DataFrame, labels: DataFrame) -> RuleEnsemble:
     """Learns `quality` (0 or 1; null: no label) from rows that are not held out."""
     known = labels.where(F.col("quality").isin(0, 1) & ~held_out()).select("doc_id", F.col("quality").cast("double").alias("label"))
-    rows = statistics.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "label", *STATISTICS).limit(MAX_LABELLED)
+    n, cells = known.count(), 1 << 30
+    share = F.lit(True) if n <= MAX_LABELLED else F.pmod(F.xxhash64("doc_id"), F.lit(cells)) < int(0.9 * MAX_LABELLED / n * cells)
+    rows = statistics.join(known.where(share), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "label", *STATISTICS).limit(MAX_LABELLED)
     found = np.array([tuple(r) for r in rows.select(*STATISTICS, "label").collect()], float).reshape(-1, len(STATISTICS) + 1)
     return fit_rules(found[:, :-1], found[:, -1])
 
