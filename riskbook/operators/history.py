@@ -62,10 +62,15 @@ def as_of(history: DataFrame, moment: datetime.datetime | None = None) -> DataFr
     return history.where(begun & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
 
 
-def month_number(moment: str | Column) -> Column:
-    """Months since year 0 of a timestamp's UTC month, whatever the session's zone."""
+def utc_date(moment: str | Column) -> Column:
+    """A timestamp's UTC date, whatever the session's zone."""
     day = F.floor(F.unix_micros(moment) / F.lit(86_400_000_000)).cast("int")
-    date = F.date_add(F.lit(datetime.date(1970, 1, 1)), day)
+    return F.date_add(F.lit(datetime.date(1970, 1, 1)), day)
+
+
+def month_number(moment: str | Column) -> Column:
+    """Months since year 0 of a timestamp's UTC month."""
+    date = utc_date(moment)
     return F.year(date) * 12 + F.month(date) - 1
 
 
