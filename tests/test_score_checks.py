@@ -4,8 +4,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from riskbook.domain import FEATURES, MISSING_TOKENS
 from riskbook.operators import score_checks as ops
-from riskbook.plans import applications, modeling, score_checks, uploads
+from riskbook.plans import applications, book, modeling, score_checks, uploads
 from riskbook.sources import tables
 from riskbook.workspace import Workspace
 
@@ -83,3 +84,15 @@ def test_every_upload_is_a_book_of_its_own(spark, sf_dir):
         assert r.high_risk_loans <= r.scored_loans and (not full or 0 <= r.avg_risk_score <= 100)
     same = files.groupBy("content").agg(F.collect_list("file_id").alias("ids")).where("size(ids) > 1").collect()
     assert all(tuple(rows[a])[1:] == tuple(rows[g.ids[0]])[1:] for g in same for a in g.ids)
+
+
+def test_watchlist_ranks_the_loans_still_repaid(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    rows = score_checks.loan_watchlist(spark, folder).collect()
+    lines = {r.id: r for r in book.current_loans(spark, folder).collect()}
+    assert [r.rank for r in sorted(rows, key=lambda r: (-r.default_probability, r.id))] == list(range(1, len(rows) + 1))
+    assert {r.loan_status for r in rows} <= set(score_checks.REPAID_STATUSES)
+    assert all((r.loan_status, r.loan_amnt) == (lines[r.id].loan_status, float(lines[r.id].loan_amnt)) for r in rows)
+    repaid = [x for x in lines.values() if x.loan_status in score_checks.REPAID_STATUSES]
+    full = [x for x in repaid if all(x[c] not in (None, *MISSING_TOKENS) for c in FEATURES)]
+    assert {r.id for r in rows} == {x.id for x in full}
