@@ -1,12 +1,14 @@
 """Conversations in reply order from messages that quote each other.
 
 A message may quote others by lines that start with >, one more > for each level.
-Quoted passages, their paragraphs and their lines are normalised and hashed, and
-joined to the message that first said them: in the same conversation if it is
-there, else anywhere.  A passage comes from the message that most of it leads to,
-so a quote may leave out any paragraphs or lines.  The first quote of the outermost level tells what a message replies to.  Following replies
-up to their start gives each message its conversation and its depth there; quotes
-are gone from the text.
+Lines of one level in a row are a passage.  Quoted passages, their paragraphs and
+their lines are normalised and hashed, and joined to the message that first said
+them: in the same conversation if it is there, else anywhere.  A passage comes from
+the message that most of it leads to, so a quote may leave out any paragraphs or
+lines.  The first quote of the outermost level tells what a message replies to.
+Following replies up to their start gives each message its conversation and its
+depth there.  Passages that link are gone from the text, with the line that
+introduces them; lines that start with > but quote no known message stay.
 
 Everything is DataFrame functions.  Each hash has one original, found by partial
 aggregation, so a passage quoted by very many messages is joined many to one.
@@ -19,55 +21,44 @@ from pyspark.sql import functions as F
 
 from riskbook.llm.corpus import written
 
-QUOTED = r"^[ \t]*>"
-# The line by which mail programs introduce a quote, after the marks of its own level.
-INTRODUCTION = r"(?m)^((?:(?:[ \t]*>)+ ?)?)On .{1,200} wrote:[ \t]*$"
-_GAP = "\u0001"
+# One class of characters, so that a line of very many marks is read without recursion.
+MARKS = r"^[ \t>]*>"
+# The line by which mail programs introduce a quote.
+INTRODUCTION = r"(?m)^On .{1,200} wrote:[ \t]*$"
+_BREAK = "\u0001"
 
 
-def _lines(body: Column, quoted: bool) -> Column:
-    """The quoted lines without their first mark, or the others, as passages:
-    lines of the other kind leave a gap."""
-    def line(text: Column) -> Column:
-        inside = text.rlike(QUOTED)
-        kept = F.regexp_replace(text, QUOTED + " ?", "") if quoted else text
-        return F.when(inside if quoted else ~inside, kept).otherwise(F.lit(_GAP))
+def _level(line: Column) -> Column:
+    return F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), r"[ \t]", ""))
 
-    return F.array_join(F.transform(F.split(body, "\n"), line), "\n")
 
-
-def normalised(text: Column) -> Column:
-    """Lower case, any white space and mark of a gap as one space, trimmed."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[\s\u0001]+", " "))
+def passages(text: Column) -> Column:
+    """The text cut where the quote level changes; joined by line ends it is whole again."""
+    lines = F.split(F.translate(text, _BREAK, ""), "\n")
+    levels_before = F.concat(F.array(F.lit(-1)), F.transform(lines, _level))
+    # The level after the last line meets no line; joining leaves that null out.
+    cut = F.zip_with(lines, levels_before, lambda x, before: F.when(_level(x) != before, F.concat(F.lit(_BREAK), x)).otherwise(x))
+    return F.split(F.substr(F.array_join(cut, "\n"), F.lit(2)), "\n" + _BREAK)
 
 
-def _passages(body: Column) -> Column:
-    """Unquoted passages of a body, in order."""
-    return F.filter(F.split(_lines(body, False), _GAP), lambda x: normalised(x) != "")
+def normalised(text: Column) -> Column:
+    """Lower case, any white space as one space, trimmed."""
+    return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
 
 
 def _parts(passage: Column) -> Column:
-    """A passage, its paragraphs and its lines, normalised, each once."""
-    parts = F.concat(F.array(passage), F.split(passage, r"\n\s*\n"), F.split(passage, "\n"))
+    """A passage, its paragraphs and its lines, normalised, each once, without
+    quote marks and introductions."""
+    said = F.regexp_replace(F.regexp_replace(passage, "(?m)" + MARKS + " ?", ""), INTRODUCTION, "")
+    parts = F.concat(F.array(said), F.split(said, r"\n\s*\n"), F.split(said, "\n"))
     return F.array_distinct(F.filter(F.transform(parts, normalised), lambda x: x != ""))
 
 
 def quoted_passages(messages: DataFrame) -> DataFrame:
     """id, level (1 for the outermost) and place of every quoted passage, with hash
     and size of each of its parts and the sizes' total."""
-    body = _lines(F.col("text"), True)
-    level, out = 1, None
-    rows = messages.where(F.col("text").rlike("(?m)" + QUOTED)).select("id", body.alias("body"))
-    depth = F.aggregate(F.transform(F.split("text", "\n"), lambda x: F.length(F.regexp_replace(F.regexp_extract(x, r"^((?:[ \t]*>)*)", 1), r"[ \t]", ""))), F.lit(0), lambda a, b: F.greatest(a, b))
-    deepest = messages.agg(F.max(depth)).first()[0] or 0
-    while level <= deepest:
-        found = rows.select("id", F.lit(level).alias("level"), F.posexplode(_passages(F.col("body"))).alias("place", "passage"))
-        out = found if out is None else out.union(found)
-        rows = rows.where(F.col("body").rlike("(?m)" + QUOTED)).select("id", _lines(F.col("body"), True).alias("body"))
-        level += 1
-    if out is None:
-        out = messages.limit(0).select("id", F.lit(0).alias("level"), F.lit(0).alias("place"), F.lit("").alias("passage"))
-    out = out.select("id", "level", "place", _parts(F.col("passage")).alias("parts"))
+    out = (messages.select("id", F.posexplode("passages").alias("place", "passage")).withColumn("level", _level(F.col("passage"))).where("level > 0")
+           .select("id", "level", "place", _parts(F.col("passage")).alias("parts")))
     total = F.aggregate("parts", F.lit(0), lambda size, part: size + F.length(part))
     return (out.select("id", "level", "place", total.alias("total"), F.explode("parts").alias("part"))
             .select("id", "level", "place", "total", F.length("part").alias("size"), F.md5(F.col("part").cast("binary")).alias("hash")))
@@ -76,8 +67,9 @@ def quoted_passages(messages: DataFrame) -> DataFrame:
 def originals(messages: DataFrame) -> DataFrame:
     """conv_id, hash, first: the first message of a conversation to say a passage
     (a stretch between quotes, a paragraph or line of it, or all it says itself)."""
-    own = _lines(F.col("text"), False)
-    said = F.array_distinct(F.concat(F.flatten(F.transform(_passages(F.col("text")), _parts)), F.array(normalised(own))))
+    own = F.filter("passages", lambda x: _level(x) == 0)
+    whole = normalised(F.regexp_replace(F.array_join(own, "\n"), INTRODUCTION, ""))
+    said = F.array_distinct(F.concat(F.flatten(F.transform(own, _parts)), F.array(whole)))
     rows = messages.select("id", F.explode(said).alias("passage")).where("passage <> ''")
     return rows.groupBy("id.conv_id", F.md5(F.col("passage").cast("binary")).alias("hash")).agg(F.min("id").alias("first"))
 
@@ -86,17 +78,17 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     """Per message its place in the reply-ordered conversation.
 
     `messages` has conv_id, turn, role, text.  Returned: conv_id, turn, role,
-    content (without quotes), reply_to (id of the message it answers, or null),
+    content (without the quotes that link), reply_to (id of the message it answers, or null),
     root (id of the conversation's first message), depth, n_quotes, n_linked, and
     chat, the message as JSON with role and content.  Sorted by root, depth and
     id, a conversation's messages come after what they answer.
 
     A message answers only messages before it, by conv_id and turn.  Null texts
-    have empty content.  Rows that repeat a conv_id and turn are one message
+    have empty content; the character U+0001 is left out.  Rows that repeat a conv_id and turn are one message
     where they are quoted, and each keeps its row.
     """
-    text = F.regexp_replace(F.coalesce("text", F.lit("")), INTRODUCTION, "$1")
-    messages = written(messages.select(F.struct("conv_id", "turn").alias("id"), "role", F.regexp_replace(text, "\r\n?", "\n").alias("text")), "messages")
+    text = F.regexp_replace(F.coalesce("text", F.lit("")), "\r\n?", "\n")
+    messages = written(messages.select(F.struct("conv_id", "turn").alias("id"), "role", passages(text).alias("passages")), "messages")
     said = written(originals(messages), "originals")
     anywhere = said.groupBy("hash").agg(F.min("first").alias("anywhere"))
     quotes = quoted_passages(messages)
@@ -108,11 +100,12 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     # A stray line that other conversations have too says nothing: from there most of the
     # passage must come, as a whole, in paragraphs or in lines.
     counts = F.col("source").isNotNull() & (~F.col("far") | (3 * F.col("agreed") >= F.col("total")))
-    passages = (votes.groupBy("id", "level", "place").agg(F.min(F.when(counts, F.struct("far", (-F.col("agreed")).alias("order"), "source"))).alias("best"))
-                .select("id", "level", "place", F.col("best.source").alias("source")))
-    replies = (passages.groupBy("id")
-               .agg(F.min(F.when(F.col("source").isNotNull(), F.struct("level", "place", "source"))).alias("answers"), F.count("*").alias("n_quotes"), F.count("source").alias("n_linked")))
-    replies = written(replies.select("id", F.col("answers.source").alias("reply_to"), "n_quotes", "n_linked"), "replies")
+    quoted = (votes.groupBy("id", "level", "place").agg(F.min(F.when(counts, F.struct("far", (-F.col("agreed")).alias("order"), "source"))).alias("best"))
+              .select("id", "level", "place", F.col("best.source").alias("source")))
+    replies = (quoted.groupBy("id")
+               .agg(F.min(F.when(F.col("source").isNotNull(), F.struct("level", "place", "source"))).alias("answers"), F.count("*").alias("n_quotes"), F.count("source").alias("n_linked"),
+                    F.collect_set(F.when(F.col("source").isNotNull(), F.col("place"))).alias("linked")))
+    replies = written(replies.select("id", F.col("answers.source").alias("reply_to"), "n_quotes", "n_linked", "linked"), "replies")
 
     # Each round doubles how far up a message looks, until all see their root.
     above = replies.where("reply_to IS NOT NULL").select("id", F.col("reply_to").alias("root"), F.lit(1).cast("long").alias("depth"))
@@ -123,8 +116,13 @@ def link_quotations(messages: DataFrame) -> DataFrame:
             break
         above = above.join(further, "root", "left").select("id", F.coalesce("higher", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
 
-    content = F.trim(F.regexp_replace(F.regexp_replace(_lines(F.col("text"), False), "\u0001\n?", ""), r"\n{3,}", "\n\n"))
-    content = F.regexp_replace(content, r"^\s+|\s+$", "")
-    return (messages.withColumn("content", content).join(replies, "id", "left").join(above, "id", "left")
+    def kept(passage: Column, place: Column) -> Column:
+        introduces = F.array_contains("linked", place + 1) & (_level(passage) == 0)
+        own = F.when(introduces, F.regexp_replace(passage, r"(^|\n)On .{1,200} wrote:\s*$", "")).otherwise(passage)
+        return F.when(~F.array_contains("linked", place), own)
+
+    rest = F.regexp_replace(F.array_join(F.transform("passages", kept), "\n"), r"\n{3,}", "\n\n")
+    content = F.when(F.col("n_linked") > 0, F.regexp_replace(rest, r"^\s+|\s+$", "")).otherwise(F.array_join("passages", "\n"))
+    return (messages.join(replies, "id", "left").withColumn("content", content).join(above, "id", "left")
             .select("id.conv_id", "id.turn", "role", "content", "reply_to", F.coalesce("root", "id").alias("root"), F.coalesce("depth", F.lit(0)).alias("depth"),
                     F.coalesce("n_quotes", F.lit(0)).alias("n_quotes"), F.coalesce("n_linked", F.lit(0)).alias("n_linked"), F.to_json(F.struct("role", "content")).alias("chat")))

@@ -323,11 +323,11 @@ def test_quotations_link_to_their_originals(spark):
     ]
     found = {(r.conv_id, r.turn): r for r in quotations.link_quotations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
     assert len(found) == len(rows)
-    assert [(found[1, k].content, found[1, k].depth) for k in range(4)] == [("Shall we meet?\nOn Monday.", 0), ("Yes.", 1), ("Good.", 2), ("Hm.", 0)]
+    assert [(found[1, k].content, found[1, k].depth) for k in range(4)] == [("Shall we meet?\nOn Monday.", 0), ("Yes.", 1), ("Good.", 2), ("> never said\nHm.", 0)]
     assert found[1, 2].reply_to == (1, 1) and found[1, 2].root == (1, 0) and (found[1, 2].n_quotes, found[1, 2].n_linked) == (2, 2)
     assert found[1, 3].reply_to is None and found[1, 3].n_quotes == 1
     assert found[2, 0].reply_to == (1, 1) and found[2, 0].depth == 2
-    assert found[2, 1].content == "" and found[None, 0].content == ""
+    assert found[2, 1].content == "" and found[None, 0].content == "> Yes."
     assert quotations.link_quotations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
 
 
@@ -346,6 +346,14 @@ def test_partial_quotations_link_too(spark):
     assert found[2, 0].reply_to is None
 
 
+def test_lines_that_quote_nothing_stay(spark):
+    code = "Try this:\n>>> print(1)\n1\n\n\n\nOn Monday she wrote:\n> or so they say"
+    rows = [(1, 0, "user", code), (1, 1, "user", ">" * 5000 + "\n" + "> " * 5000 + "deep\nEnd."), (1, 2, "user", "On Tue, A wrote:\n> Try this:\n> 1\nIt works.\n>>> print(2)")]  # made up
+    found = {r.turn: r for r in quotations.link_quotations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
+    assert [found[k].content for k in range(3)] == [code, rows[1][3], "It works.\n>>> print(2)"]
+    assert found[2].reply_to == (1, 0)
+
+
 def test_words_of_sliced_batches():
     from riskbook.llm.words import SPACES, Texts
 
