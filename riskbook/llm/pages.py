@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -38,7 +39,7 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 SCOPES = frozenset("ul ol dl table body html".split())
 
 TAG_KINDS = {
-    "frame": "html body div section table tbody tr td th center", "main": "article main", "text": "p blockquote pre figcaption dd", "heading": "h1 h2 h3 h4 h5 h6",
+    "frame": "html body div section table tbody tr td th center", "main": "article main", "text": "p blockquote pre figure figcaption caption dd", "heading": "h1 h2 h3 h4 h5 h6",
     "list": "ul ol dl li dt", "form": "form fieldset legend", "side": "nav aside footer header menu address dialog",
 }
 ATTRIBUTE_KINDS = {
@@ -64,7 +65,11 @@ class Page(HTMLParser):
         self.parent, self.tag, self.attributes, self.role = [-1], ["html"], [()], [None]
         self.link_chars = [0]
         self.runs: list[tuple[int, list[str]]] = []
-        self.open: list[tuple[str, int]] = [("html", 0)]
+        # Open elements but inline ones, each with its block and the links open before it.
+        self.open: list[tuple[str, int, int]] = [("html", 0, 0)]
+        # How many of each tag are open, in all and since each open scope: no search for
+        # an element that isn't there, so a page is read in time proportional to its length.
+        self.n_open, self.in_scope = Counter(), [Counter()]
         self.dropped = 0
         self.links = 0
         self.feed(html)
@@ -76,15 +81,13 @@ class Page(HTMLParser):
         if self.dropped or tag in DROPPED:
             if tag in DROPPED:
                 self.dropped += 1
-                self.open.append((tag, self.open[-1][1]))
+                self._begin(tag, self.open[-1][1])
                 self.runs.append((-1, []))
             return
         if tag in INLINE:
             if tag == "br":
                 self.handle_data(" ")
-            elif tag not in VOID:
-                self.links += tag == "a"
-                self.open.append((tag, self.open[-1][1]))
+            self.links += tag == "a"
             return
         self._end_implied(tag)
         self.runs.append((-1, []))
@@ -97,42 +100,48 @@ class Page(HTMLParser):
         self.attributes.append(tuple({_ATTRIBUTE_KIND[w] for w in map(str.lower, _ATTRIBUTE_WORDS.findall(words)) if w in _ATTRIBUTE_KIND}) if words.strip() else ())
         self.role.append(attributes.get("data-role"))
         self.link_chars.append(0)
-        self.open.append((tag, len(self.tag) - 1))
+        self._begin(tag, len(self.tag) - 1)
+
+    def _begin(self, tag: str, block: int) -> None:
+        self.open.append((tag, block, self.links))
+        self.n_open[tag] += 1
+        self.in_scope[-1][tag] += 1
+        if tag in SCOPES:
+            self.in_scope.append(Counter())
 
     def _end_head(self, with_content: bool = False) -> None:
         """Ends the head if it is the innermost open element, or around others too."""
-        for k in range(len(self.open) - 1, 0, -1) if with_content else [len(self.open) - 1]:
-            if self.open[k][0] == "head":
-                return self._end(k)
-        return None
+        if self.open[-1][0] == "head" or with_content and self.n_open["head"]:
+            self._end("head")
 
     def _end_implied(self, tag: str) -> None:
+        """Ends what a new block can't stand in: a paragraph, and elements such as an
+        earlier list item of the same list."""
+        if self.open[-1][0] == "p":
+            self._end("p")
         ended = ENDS.get(tag, ())
-        for k in range(len(self.open) - 1, 0, -1):
-            name = self.open[k][0]
-            if name == "p" or name in ended:  # a paragraph holds no block
-                self._end(k)
-                return self._end_implied(tag) if ended else None
-            if name not in INLINE and (name in SCOPES or not ended):
-                return None
-        return None
-
-    def _end(self, k: int) -> None:
-        for tag, _ in self.open[k:]:
-            self.links -= tag == "a"
+        while any(self.in_scope[-1][name] for name in ended):
+            self._end(*ended)
+
+    def _end(self, *tags: str) -> None:
+        """Ends the innermost open element of these tags and all within it."""
+        while True:
+            tag, _, links = self.open.pop()
+            if tag in SCOPES:
+                self.in_scope.pop()
+            self.n_open[tag] -= 1
+            self.in_scope[-1][tag] -= 1
             self.dropped -= tag in DROPPED
-        del self.open[k:]
+            self.links = min(self.links, links)
+            if tag in tags:
+                break
         self.runs.append((-1, []))
 
     def handle_endtag(self, tag: str) -> None:
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k][0] == tag:
-                if tag in INLINE:
-                    self.links -= tag == "a"
-                    del self.open[k]
-                elif not self.dropped or tag in DROPPED:
-                    self._end(k)
-                return
+        if tag == "a":
+            self.links = max(self.links - 1, 0)
+        elif self.n_open[tag] and (not self.dropped or tag in DROPPED):
+            self._end(tag)
 
     def handle_data(self, data: str) -> None:
         if self.dropped and not data.isspace():
@@ -224,6 +233,23 @@ def training_page(seed: int) -> str:
     def prose(n: int, role: str, most: int = 60) -> str:
         return "".join(f'<p data-role="{role}">{words(1 if r.random() < 0.1 else 5, most)}' + "</p>" * (r.random() < 0.9) for _ in range(n))
 
+    def table() -> str:
+        columns, cell = r.randint(2, 5), r.choice([(1, 2), (1, 4), (3, 12)])
+        head = "".join(f'<th data-role="main">{words(1, 2)[:-1]}</th>' for _ in range(columns)) * (r.random() < 0.7)
+        rows = [head] * bool(head) + ["".join(f'<td data-role="main">{r.choice([str(r.randint(1, 9999)), words(*cell)[:-1]])}</td>' for _ in range(columns)) for _ in range(r.randint(1, 8))]
+        caption = f'<caption data-role="main">{words(2, 8)}</caption>' * (r.random() < 0.3)
+        inside = "".join(f'<tr data-role="main">{row}</tr>' for row in rows)
+        return f'<table data-role="main">{caption}' + (f'<tbody data-role="main">{inside}</tbody>' if r.random() < 0.5 else inside) + "</table>"
+
+    def definitions() -> str:
+        return '<dl data-role="main">' + "".join(f'<dt data-role="main">{words(1, 3)[:-1]}</dt><dd data-role="main">{words(2, 25)}</dd>' for _ in range(r.randint(1, 6))) + "</dl>"
+
+    def figure() -> str:
+        return f'<figure data-role="main"><img src="/x"><figcaption data-role="main">{words(2, 20)}</figcaption></figure>'
+
+    def code() -> str:
+        return f'<pre data-role="main">{" ".join(words(1, 4) for _ in range(r.randint(1, 5)))}</pre>'
+
     def other(kind: str, tags: str, inside: str) -> str:
         tag = r.choice(tags.split())
         word = r.choice(ATTRIBUTE_KINDS[kind].split())
@@ -242,12 +268,15 @@ def training_page(seed: int) -> str:
     body = [f'<h1 data-role="main">{words(3, 12)}</h1>'] * (r.random() < 0.85)
     for _ in range(r.choice([1, 1, 2, 3, 5, 9])):
         part = r.random()
-        if part < 0.72:
+        if part < 0.62:
             body.append(prose(r.randint(1, 4), "main", r.choice([15, 60, 150])))
-        elif part < 0.8:
+        elif part < 0.7:
             body.append(f'<h2 data-role="main">{words(2, 8)}</h2>')
+        elif part < 0.77:
+            low, high = r.choice([(4, 25), (1, 4)])
+            body.append('<ul data-role="main">' + "".join(f'<li data-role="main">{words(low, high)}</li>' for _ in range(r.randint(2, 6))) + "</ul>")
         elif part < 0.88:
-            body.append('<ul data-role="main">' + "".join(f'<li data-role="main">{words(4, 25)}</li>' for _ in range(r.randint(2, 6))) + "</ul>")
+            body.append(r.choice([table, table, definitions, figure, code])())
         elif part < 0.93:
             body.append(f'<blockquote data-role="main">{words(8, 40)}</blockquote>')
         else:

@@ -7,6 +7,7 @@ in several scripts, or hold a tokenizer's special token.
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -305,6 +306,24 @@ def test_open_heads_and_forms_around_the_page_keep_the_text():
     assert pages.main_texts(htmls, model) == [wanted] * 3
 
 
+def test_tables_lists_and_figures_of_an_article_stay():
+    model = pages.fit_blocks()
+    story = ("A sentence about the town, its river and its bridge. " * 5).strip()
+    table = "<table><tr><th>Year</th><th>People</th></tr><tr><td>1900</td><td>1,204</td></tr><tr><td>1950</td><td>3,011</td></tr></table>"
+    more = "<dl><dt>River</dt><dd>The Ash</dd></dl><figure><img src=x><figcaption>The bridge</figcaption></figure><pre>x = 1</pre>"
+    menu, footer = "<nav><ul><li><a href=/>Home</a><li><a href=/n>News</a></ul></nav>", "<footer><p>&copy; Someone</p></footer>"
+    htmls = [f"<html><head><title>T</title></head><body>{menu}<{tag}><h1>The town</h1><p>{story}</p>{table}{more}<p>{story}</p></{tag.split()[0]}>{footer}</body></html>" for tag in ("article", "main", "div class=content")]
+    cells = "Year People 1900 1,204 1950 3,011 River".split()
+    assert pages.main_texts(htmls, model) == ["\n".join(["The town", story, *cells, "The Ash", "The bridge", "x = 1", story])] * 3
+
+
+def test_unclosed_elements_take_time_in_proportion():
+    for bit in ("<b>x", "<div><li>x</li>", "<a href=/><p>x", "<body>x"):
+        started = time.process_time()
+        pages.Page(bit * 100_000).texts()
+        assert time.process_time() - started < 20
+
+
 def test_odd_pages(spark):
     story = "<p>" + "A sentence about the town, its river and its bridge. " * 5
     html = f"<body><nav><a href=/>Home</a></nav><article><h1>A &amp;  B&nbsp;C</h1>{story}<script>x('</p>')</script>{story}</article><footer>&copy; someone"
