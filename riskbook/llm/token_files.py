@@ -3,12 +3,14 @@
 Documents are laid out in ascending doc_id order.  A shard is a run of documents
 of bounded size.  Its ids are compressed by Re-Pair: frequent pairs of
 neighbouring symbols are replaced by a new symbol, again and again, until no
-pair pays for its rule.  Many pairs are replaced in one pass.
+pair pays for its rule or all 16-bit symbols are in use.  Many pairs are replaced
+in one pass.
 
 A shard is one row of a Parquet table, so any store that Spark reads will do:
 
 part, shard      place in the order
 doc_ids, ends    int64 arrays: the documents, and where each ends in the shard
+n_unnamed        documents at the start of the shard whose doc_id is null (0 in doc_ids)
 n_tokens         ids in the shard
 rules            uint16 pairs; rule r stands for symbol first_rule + r
 sizes            uint32 array: ids that each rule expands to
@@ -41,7 +43,7 @@ _LEAST_USES = 8
 _RULES_A_PASS = 2500
 _HASH_BITS = 17
 
-SHARD_SCHEMA = "part int, shard int, doc_ids binary, ends binary, n_tokens long, first_rule int, rules binary, sizes binary, body binary"
+SHARD_SCHEMA = "part int, shard int, doc_ids binary, n_unnamed long, ends binary, n_tokens long, first_rule int, rules binary, sizes binary, body binary"
 
 
 def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,8 +82,6 @@ def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray,
         new = np.stack([chosen >> np.uint32(16), chosen & np.uint32(0xFFFF)], axis=1)
         rules, room = np.concatenate([rules, new]), room - len(new)
         sizes = np.append(sizes, sizes[new].sum(axis=1))
-        if len(at) < len(keep) // 25:
-            break
     return rules.astype(np.uint16), sizes[first_rule:].astype(np.uint32), body.astype(np.uint16)
 
 
@@ -97,6 +97,7 @@ class Shard:
         self.rules = np.frombuffer(row["rules"], np.uint16).reshape(-1, 2)
         self.body = np.frombuffer(row["body"], np.uint16)
         self.doc_ids = np.frombuffer(row["doc_ids"], np.int64)
+        self.n_unnamed = row["n_unnamed"]
         self.ends = np.frombuffer(row["ends"], np.int64)
         self.sizes = np.concatenate([np.ones(self.first_rule, np.int64), np.frombuffer(row["sizes"], np.uint32)])
         self._stops: np.ndarray | None = None
@@ -135,8 +136,8 @@ class Shard:
 def write_shards(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """Encodes every text of `docs`, adds end_id to each, and writes the shards.
 
-    Null texts count as empty.  Rows with equal doc_ids stay side by side; rows
-    with a null doc_id are left out, as they have no place in the order.
+    doc_id is a whole number.  Null texts count as empty.  Rows with equal doc_ids
+    stay side by side; those with a null doc_id come first.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,15 +152,17 @@ def write_shards(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataF
                 inner[ends - 1] = False
                 with_ends[inner] = ids
                 rules, sizes, body = compress(with_ends, first_rule)
-                row = (part, shard, texts.column("doc_id").to_numpy().tobytes(), ends.tobytes(), len(with_ends), first_rule, rules.tobytes(), sizes.tobytes(), body.tobytes())
+                doc_ids = texts.column("doc_id")
+                row = (part, shard, doc_ids.fill_null(0).to_numpy().tobytes(), doc_ids.null_count, ends.tobytes(), len(with_ends), first_rule, rules.tobytes(), sizes.tobytes(), body.tobytes())
                 yield pa.RecordBatch.from_pylist([dict(zip(names, row))], schema=arrow)
                 shard += 1
 
     kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
     names = [x.split()[0] for x in SHARD_SCHEMA.split(", ")]
     arrow = pa.schema([(x.split()[0], kinds[x.split()[1]]) for x in SHARD_SCHEMA.split(", ")])
-    rows = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).where("doc_id IS NOT NULL")
-            .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
+    rows = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+            # The hash spreads the documents of one id, or of none, over tasks.
+            .withColumn("hash", F.xxhash64("text")).repartitionByRange("doc_id", "hash").sortWithinPartitions("doc_id", "hash").drop("hash"))
     return written(rows.mapInArrow(run, SHARD_SCHEMA), "token-shards")
 
 
@@ -174,7 +177,8 @@ def read_documents(shards: DataFrame) -> DataFrame:
                 ids = shard.ids().astype("<u4")
                 begins = np.concatenate(([0], shard.ends[:-1]))
                 sums = [zlib.crc32(ids[a:b]) for a, b in zip(begins.tolist(), shard.ends.tolist())]
-                yield pa.RecordBatch.from_pydict({"doc_id": pa.array(shard.doc_ids), "start": pa.array(begins + row["before"]), "n_tokens": pa.array(shard.ends - begins), "ids_crc32": pa.array(sums, pa.int64())})
+                unnamed = np.arange(len(shard.doc_ids)) < shard.n_unnamed
+                yield pa.RecordBatch.from_pydict({"doc_id": pa.array(shard.doc_ids, mask=unnamed), "start": pa.array(begins + row["before"]), "n_tokens": pa.array(shard.ends - begins), "ids_crc32": pa.array(sums, pa.int64())})
 
     # One number per shard of some million ids: parts first, then shards within parts.
     parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("in_part"))
