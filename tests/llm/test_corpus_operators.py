@@ -141,6 +141,21 @@ def test_shards_round_trip(docs, texts, empty):
     assert token_files.read_documents(token_files.write_shards(empty, token_counts.tokenizer_path(token_files.TOKENIZER_FILE))).count() == 0
 
 
+def test_documents_without_an_id_come_first(spark):
+    rows = spark.createDataFrame([(5, "five"), (None, "no id"), (-2, None), (None, "none either"), (5, "five again")], "doc_id long, text string")
+    found = token_files.read_documents(token_files.write_shards(rows, token_counts.tokenizer_path(token_files.TOKENIZER_FILE))).orderBy("start").collect()
+    assert [r.doc_id for r in found] == [None, None, -2, 5, 5]
+    assert {r.ids_crc32 for r in found[:2]} == {crc([*encoded(token_files.TOKENIZER_FILE, t), token_files.END_ID]) for t in ("no id", "none either")}
+
+
+def test_no_pair_is_left_that_pays_for_a_rule():
+    ids = np.random.default_rng(1).zipf(1.4, 60_000).clip(0, 499).astype(np.uint32)
+    rules, sizes, body = token_files.compress(ids, 500)
+    shard = token_files.Shard({"first_rule": 500, "rules": rules.tobytes(), "sizes": sizes.tobytes(), "body": body.tobytes(), "doc_ids": b"", "n_unnamed": 0, "ends": b""})
+    assert np.array_equal(shard.ids(), ids)
+    assert max(Counter(zip(body[:-1].tolist(), body[1:].tolist())).values()) < token_files._LEAST_USES
+
+
 def test_balanced_shards(spark, docs, texts, empty):
     copies = spark.createDataFrame([(100 + k, "copy" if k < 300 else f"own {k % 350}", "s", None, None) for k in range(900)], SCHEMA)
     rows = sharding.shard_documents(docs.union(copies), shards=7).collect()
