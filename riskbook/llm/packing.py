@@ -3,8 +3,9 @@
 Only documents longer than a sequence are cut.  All pieces are then grouped into
 as few sequences as possible by a grouping genetic algorithm: a solution is a
 set of filled sequences, and a child takes well-filled sequences whole from one
-parent, keeps those of the other that share no piece with them, and places what
-is left over by best fit.
+parent, keeps those of the other that share no piece with them, opens some of the
+emptier ones, and places what is left over by best fit.  The first solutions take
+the pieces in random order; the crossovers bring them down to the fewest sequences.
 
 The work is spread over pools of pieces drawn at random, of bounded size.  Each
 pool is solved on several islands, Spark tasks with populations of their own;
@@ -34,8 +35,11 @@ END_ID = 1
 POOL_PIECES = 20_000
 ISLANDS = 2
 EPOCHS = 2
-POPULATION = 5
-CHILDREN = 16
+POPULATION = 8
+CHILDREN = 128
+# Mean chance of a sequence to be passed on whole, and of one to be opened again.
+PASSED_ON = 0.3
+OPENED = 0.3
 # Sequences filled to at least this share stay as they are after the first packing.
 WELL_FILLED = 0.98
 
@@ -107,20 +111,26 @@ class Solution:
         self.cost = (len(self.fill), -float(((self.fill / size) ** 2).sum()))
 
 
-def _first(lengths: np.ndarray, size: int, noise: float, random: np.random.Generator) -> Solution:
-    order = np.argsort(-lengths * random.uniform(1 - noise, 1, len(lengths)), kind="stable")
+def random_order(lengths: np.ndarray, size: int, random: np.random.Generator) -> Solution:
+    """Pieces in random order, each by best fit."""
+    order = random.permutation(len(lengths))
     bins = np.empty(len(lengths), np.int64)
     bins[order] = best_fit(lengths[order], np.zeros(0, np.int64), size)
     return Solution(bins, lengths, size)
 
 
+def _drawn(weight: np.ndarray, mean: float, random: np.random.Generator) -> np.ndarray:
+    """Draws a share `mean` of the bins, those of greater weight more often."""
+    rank = np.empty(len(weight))
+    rank[np.argsort(weight, kind="stable")] = (np.arange(len(weight)) + 0.5) / len(weight)
+    return random.random(len(weight)) < 2 * mean * rank
+
+
 def cross(a: Solution, b: Solution, lengths: np.ndarray, size: int, random: np.random.Generator) -> Solution:
     """A child with full bins of b, the bins of a beside them, and the rest by best fit."""
-    full = b.fill >= np.quantile(b.fill, 0.5)
-    taken = (full & (random.random(len(full)) < 0.3))[b.bins]
-    broken = np.zeros(len(a.fill), bool)
+    taken = _drawn(b.fill, PASSED_ON, random)[b.bins]
+    broken = _drawn(-a.fill, OPENED, random) | (a.fill < np.quantile(a.fill, 0.03))
     broken[a.bins[taken]] = True
-    broken |= a.fill < np.quantile(a.fill, 0.03)
     loose = np.flatnonzero(broken[a.bins] & ~taken)
     bins = np.where(taken, len(a.fill) + b.bins, a.bins)
     kept = np.setdiff1d(np.arange(len(bins)), loose, assume_unique=True)
@@ -136,14 +146,17 @@ def evolve(lengths: np.ndarray, size: int, seed: int, settlers: list[np.ndarray]
     random = np.random.default_rng(seed)
     living = [Solution(bins, lengths, size) for bins in settlers]
     while len(living) < population:
-        living.append(_first(lengths, size, 0.0 if not living else 0.2 * random.random(), random))
+        living.append(random_order(lengths, size, random))
     least = -(-int(lengths.sum()) // size)
     for _ in range(children):
         living.sort(key=lambda s: s.cost)
         if living[0].cost[0] == least:
             break
         a, b = random.choice(len(living), 2, replace=False)
-        living[-1] = min(living[-1], cross(living[min(a, b)], living[max(a, b)], lengths, size, random), key=lambda s: s.cost)
+        child = cross(living[a], living[b], lengths, size, random)
+        # A child as good as another is most likely its twin.
+        if child.cost < living[-1].cost and all(child.cost != s.cost for s in living):
+            living[-1] = child
     return min(living, key=lambda s: s.cost)
 
 

@@ -292,12 +292,30 @@ def test_packing(docs, texts, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def by_decreasing_length(lengths: np.ndarray, size: int) -> packing.Solution:
+    order = np.argsort(-lengths, kind="stable")
+    bins = np.empty(len(lengths), np.int64)
+    bins[order] = packing.best_fit(lengths[order], np.zeros(0, np.int64), size)
+    return packing.Solution(bins, lengths, size)
+
+
 def test_children_keep_every_piece_once():
     r = np.random.default_rng(3)
     lengths = r.integers(1, 900, 500)
     best = packing.evolve(lengths, 1000, 1, [])
     assert len(best.bins) == 500 and best.fill.sum() == lengths.sum() and best.fill.max() <= 1000
-    assert best.cost <= packing._first(lengths, 1000, 0.0, r).cost
+    assert best.cost <= by_decreasing_length(lengths, 1000).cost
+
+
+@pytest.mark.parametrize("least,most", [(1, 900), (200, 700)])
+def test_children_need_fewer_sequences_than_their_parents(least, most):
+    r = np.random.default_rng(4)
+    lengths = r.integers(least, most, 2000)
+    parents = [packing.random_order(lengths, 1000, r) for _ in range(packing.POPULATION)]
+    child = packing.cross(parents[0], parents[1], lengths, 1000, r)
+    assert child.cost[0] < min(p.cost[0] for p in parents[:2])
+    best = packing.evolve(lengths, 1000, 1, [p.bins for p in parents])
+    assert best.cost[0] < min(p.cost[0] for p in parents) and best.cost[0] <= by_decreasing_length(lengths, 1000).cost[0]
 
 
 def test_main_text_of_held_out_pages():
