@@ -43,19 +43,21 @@ def test_application_stream_resumes_and_writes_once(spark, data_root, tmp_path):
     )
     _drop_in(staged[0], str(source), "a")
     _drop_in(staged[1], str(source), "b")
-    stream.run_available(segment_counts=True)
+    stream.run_available()
     first = stream.scores().count()
     # A request stored again after the restart, and the rest of the files.
     _drop_in(staged[0], str(source), "again")
     _drop_in(staged[2], str(source), "c")
-    stream.run_available(segment_counts=True)
-    stream.run_available(segment_counts=True)
+    stream.run_available()
+    stream.run_available()
     batch = app_ops.score_applications(app_ops.validate_applications(requests).where("valid"), model)
     got = sorted(map(tuple, stream.scores().collect()))
     assert first < len(got)
     assert got == sorted(map(tuple, batch.collect()))
     counts = {r.risk_segment: r.loan_count for r in stream.segment_counts().collect()}
-    assert sum(counts.values()) == len(got)
+    assert counts == {r.risk_segment: r["count"] for r in stream.scores().groupBy("risk_segment").count().collect()}
+    rejected = app_ops.validate_applications(requests).where("NOT valid").select("request_id", "reason")
+    assert sorted(map(tuple, stream.rejects().collect())) == sorted(map(tuple, rejected.collect()))
 
 
 def test_update_stream_resumes_and_late_rows_lose(spark, data_root, tmp_path):
