@@ -4,6 +4,9 @@
 # Matching is exact: other case, other text and null are not risky.
 RISKY_STATUSES = ("Charged Off", "Default", "Late (31-120 days)", "Late (16-30 days)")
 
+# Statuses of loans that are still being repaid.
+REPAYING_STATUSES = ("Current", "In Grace Period", "Late (16-30 days)", "Late (31-120 days)")
+
 # Text values that mean "no value" in delivered files (exact, case-sensitive).
 MISSING_TOKENS = ("", "n/a", "N/A", "NA", "NaN", "nan", "NULL", "null", "None")
 
