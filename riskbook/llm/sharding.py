@@ -1,34 +1,35 @@
 """Shards of equal row counts that keep linked documents together.
 
-Documents with equal texts are linked.  Groups that are large for a shard are few
-and placed first, each in one shard if it fits; a group larger than a shard fills
-one shard after the other.  The others start spread over the room left; then,
-round after round until nothing moves, the members of a group move to the shard where most of their
-neighbours are, as far as its quota allows (balanced label propagation).  Every
-link inside a shard is one edge less that is cut.
+Documents with equal texts are linked.  All documents start spread over the shards;
+then, round after round, the members of a group move to the shard where most of their
+neighbours are, as far as its quota allows (balanced label propagation).  Every link
+inside a shard is one edge less that is cut.
 
 Members of a group are alike, so the rounds move counts per (group, shard), not
 rows: a group is at most one row for each shard, however many documents it has.
-Admission needs only sums per shard.  At the end rows without a link fill the
-shards up, so that counts differ by at most one.
+Admission needs only sums per shard.
+
+The rounds leave some groups between full shards.  So at the end the groups stand in
+line, each whole and as near to its fullest shard as the ones before it allow, and
+documents without a link fill the gaps.  The line is cut into equal shards: a cut parts
+one group at most, whatever the groups' sizes, and counts differ by at most one.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskbook.llm.corpus import documents, written
+from riskbook.operators.keys import running_total
 
 SHARDS = 24
-# Groups from this part of a shard on are placed first.
-LARGE = 0.1
 # Rows that one task numbers at a time.
 BUCKET_ROWS = 50_000
-# Room left free, as small groups are let in by lot and fill a shard only on average.
-SPARE = 0.02
+# The rounds end when fewer of the linked documents than this share move in one.
+SETTLED = 0.001
 
 
 def _share(*columns: str | Column) -> Column:
@@ -36,20 +37,6 @@ def _share(*columns: str | Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) / F.lit(1 << 30)
 
 
-def _place_large(sizes: list[tuple[int, int]], room: list[int]) -> list[tuple[int, int, int]]:
-    """(group, shard, n) for groups given with their sizes, largest first; takes from `room`."""
-    placed = []
-    for group, n in sizes:
-        while n and max(room):
-            fits = [shard for shard, free in enumerate(room) if free >= n]
-            shard = min(fits, key=room.__getitem__) if fits else room.index(max(room))
-            taken = min(n, room[shard])
-            placed.append((group, shard, taken))
-            room[shard] -= taken
-            n -= taken
-    return placed
-
-
 def _round(cells: DataFrame, quotas: list[int], seed: int) -> DataFrame:
     """Moves counts towards each group's fullest shard that still has room."""
     rank = F.struct("n", F.xxhash64("group", "shard"))
@@ -91,6 +78,33 @@ def numbered(rows: DataFrame, by: str, key: str, n_rows: int) -> DataFrame:
             .withColumn("number", F.col("begin") + F.col("place")).drop("bucket", "place", "begin"))
 
 
+def _settled_groups(rows: DataFrame, quotas: list[int]) -> DataFrame:
+    """group, n, shard (where most of it ended) and before (rows of the groups before
+    it in the order of shards) for every group of two documents and more."""
+    cells = (rows.withColumn("shard", F.floor(_share("key") * len(quotas)).cast("int")).groupBy("group", "shard").agg(F.count("*").alias("n"))
+             .withColumn("members", F.sum("n").over(Window.partitionBy("group"))).where("members > 1").drop("members"))
+    cells = written(cells, "shard-cells")
+    for k in count():
+        cells = written(_round(cells, quotas, k), "shard-cells")
+        sums = cells.agg(F.sum("moved").alias("moved"), F.sum("n").alias("n")).first()
+        if not sums["moved"] or sums["moved"] < SETTLED * sums["n"]:
+            break
+    groups = cells.groupBy("group").agg(F.sum("n").alias("n"), F.max(F.struct("n", "shard"))["shard"].alias("shard"))
+    groups = written(groups.withColumn("line", F.col("shard") + _share("group")), "shard-groups")
+    return running_total(groups, F.col("line"), ["line", "group"], "n", "before").select("group", "n", "shard", "before")
+
+
+def _places_in_line(loads: list[int], quotas: list[int]) -> list[int]:
+    """Where each shard's groups begin in the line: at the shard's own begin, but after
+    the groups before them and early enough for all that follow."""
+    begins, end, left = [], 0, sum(loads)
+    for load, own in zip(loads, accumulate(quotas, initial=0)):
+        begins.append(min(max(own, end), sum(quotas) - left))
+        end = begins[-1] + load
+        left -= load
+    return begins
+
+
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """doc_id, size, text_crc32, law, shard, slot, grown_shard per row of `docs`.
 
@@ -103,50 +117,28 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
                                F.xxhash64(text).alias("group"), F.monotonically_increasing_id().alias("key")), "shard-rows")
     n_rows = rows.count()
     even, extra = divmod(n_rows, shards)
-
-    sizes = rows.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n") >= max(2, LARGE * even)).orderBy(F.desc("n"), "group").collect()  # a few for each shard
-    room = [int(even * (1 - SPARE))] * shards
-    large = rows.sparkSession.createDataFrame(_place_large([tuple(r) for r in sizes], room), "group long, shard int, n long")
-
-    drawn, start, end = _share("key") * max(sum(room), 1), F.lit(0), 0
-    for free in room[:-1]:
-        end += free
-        start = start + (drawn >= end).cast("int")
-    cells = written(rows.join(F.broadcast(large.select("group").distinct()), "group", "left_anti").withColumn("shard", start).groupBy("group", "shard").agg(F.count("*").alias("n"))
-                    .withColumn("members", F.sum("n").over(Window.partitionBy("group"))).where("members > 1").drop("members"), "shard-cells")
-    for k in count():
-        cells = written(_round(cells, room, k), "shard-cells")
-        if cells.where("moved > 0").isEmpty():
-            break
-    cells = cells.select("group", "shard", "n").union(large)
-
-    # A group's members go to its shards in turn, as many as the counts there say.
-    spread = cells.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("shard", "n"))).alias("parts"))
-    past = F.aggregate("parts", F.struct(F.lit(0).cast("long").alias("sum"), F.lit(-1).alias("shard")), lambda seen, part: F.struct(
-        (seen["sum"] + part["n"]).alias("sum"), F.when(F.col("number") >= seen["sum"], part["shard"]).otherwise(seen["shard"]).alias("shard")))
-    columns = ["doc_id", "size", "text_crc32", "key"]
-    rows = rows.join(spread, "group", "left")
-    several = F.coalesce(F.size("parts"), F.lit(0)) > 1
-    placed = (rows.where(~several).select(*columns, F.coalesce(F.get("parts", F.lit(0))["shard"], F.lit(-1)).alias("wanted"))
-              .union(numbered(rows.where(several), "group", "key", n_rows).select(*columns, past["shard"].alias("wanted"))))
-    placed = written(numbered(placed, "wanted", "key", n_rows), "placed-rows")
-
-    # What is over a shard's quota joins the rows without a link and fills the gaps.
-    quota = F.lit(even) + (F.col("wanted") < extra).cast("long")
-    stays = (F.col("wanted") >= 0) & (F.col("number") < quota)
-    held = {r["wanted"]: r["n"] for r in placed.where(stays).groupBy("wanted").agg(F.count("*").alias("n")).collect()}  # one row per shard
-    settled = placed.where(stays).select("*", F.col("wanted").alias("shard"), F.col("number").alias("slot"))
-    gaps, begin = [], 0
-    for shard in range(shards):
-        gap = even + (shard < extra) - held.get(shard, 0)
-        gaps.append((shard, begin, begin + gap, held.get(shard, 0) - begin))
-        begin += gap
-    free = numbered(placed.where(~stays).drop("number").withColumn("wanted", F.lit(-1)), "wanted", "key", n_rows)
-    find = F.filter(F.array(*[F.struct(*[F.lit(x).cast("long").alias(c) for c, x in zip(("shard", "begin", "end", "shift"), gap)]) for gap in gaps]),
-                    lambda gap: (F.col("number") >= gap["begin"]) & (F.col("number") < gap["end"]))[0]
-    filled = free.withColumn("gap", find).select("*", F.col("gap.shard").cast("int").alias("shard"), (F.col("number") + F.col("gap.shift")).alias("slot"))
-    columns = ["doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("shard").cast("int").alias("shard"), F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard")]
-    return settled.select(*columns).union(filled.select(*columns))
+    quotas = [even + (shard < extra) for shard in range(shards)]
+    groups = written(_settled_groups(rows, quotas), "shard-groups")
+
+    linked = numbered(rows.join(groups, "group"), "group", "key", n_rows)
+    load = {r["shard"]: r["n"] for r in groups.groupBy("shard").agg(F.sum("n").alias("n")).collect()}  # one row per shard
+    loads = [load.get(shard, 0) for shard in range(shards)]
+    begins = _places_in_line(loads, quotas)
+    shift = F.array(*[F.lit(begin - before).cast("long") for begin, before in zip(begins, accumulate(loads, initial=0))])
+    columns = ["doc_id", "size", "text_crc32"]
+    in_line = linked.select(*columns, (F.col("before") + F.col("number") + F.get(shift, "shard")).alias("place"))
+
+    single = numbered(rows.join(groups, "group", "left_anti").withColumn("all", F.lit(0)), "all", "key", n_rows)
+    # A free document comes after all groups whose place begins at or before its own.
+    passed = [(begin - before, n) for begin, before, n in zip(begins, accumulate(loads, initial=0), loads)]
+    skipped = sum((F.when(F.col("number") >= free, n).otherwise(0) for free, n in passed), F.lit(0).cast("long"))
+    placed = in_line.union(single.select(*columns, (F.col("number") + skipped).alias("place")))
+
+    wide = extra * (even + 1)  # places in the shards that have one row more
+    shard = F.when(F.col("place") < wide, F.floor(F.col("place") / (even + 1))).otherwise(extra + F.floor((F.col("place") - wide) / max(even, 1)))
+    first = F.col("shard") * even + F.least("shard", F.lit(extra))
+    return placed.withColumn("shard", shard.cast("int")).select(
+        *columns, F.lit("rows").alias("law"), "shard", (F.col("place") - first).cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

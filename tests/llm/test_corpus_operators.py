@@ -178,6 +178,20 @@ def test_copies_for_several_shards_fill_them_one_by_one(spark):
     assert sum(n for _, n in held.most_common(5)) >= 0.98 * 16_000  # 4,000 rows a shard, some room left free
 
 
+@pytest.mark.parametrize("size, most", [(60, 450), (7, 3450), (1500, 40)])
+def test_cuts_part_few_groups(spark, size, most):
+    rows = spark.range(24_000).selectExpr("id AS doc_id", f"concat('text ', id % {24_000 // size}) AS text")
+    found = sharding.shard_documents(rows)
+    assert found.select("text_crc32", "shard").distinct().count() <= most
+    assert {r["count"] for r in found.groupBy("shard").count().collect()} == {1000}
+
+
+def test_groups_stay_whole_where_others_leave_room(spark):
+    rows = spark.range(24_000).selectExpr("id AS doc_id", "IF(id % 2 = 0, concat('text ', id % 400), concat('own ', id)) AS text")
+    found = sharding.shard_documents(rows).groupBy("text_crc32").agg(F.count("*").alias("n"), F.count_distinct("shard").alias("shards"))
+    assert found.where("n > 1 AND shards > 1").count() <= 5
+
+
 def test_quality_figures(docs, texts, empty):
     rows = quality.clean_lines(docs, with_text=False).collect()
     for r in rows:
