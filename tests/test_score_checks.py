@@ -96,3 +96,14 @@ def test_watchlist_ranks_the_loans_still_repaid(spark, data_root):
     repaid = [x for x in lines.values() if x.loan_status in score_checks.REPAID_STATUSES]
     full = [x for x in repaid if all(x[c] not in (None, *MISSING_TOKENS) for c in FEATURES)]
     assert {r.id for r in rows} == {x.id for x in full}
+
+
+def test_watchlist_ranks_equal_loans_by_id(spark, data_root):
+    """Made-up lines: equal loans in any order, one of them repaid."""
+    line = ("1000", "36 months", "10.5%", "40", "B", "RENT", "50000")
+    rows = [(i, *line, s) for i, s in ((9, "Current"), (2, "In Grace Period"), (5, "Late (16-30 days)"), (3, "Fully Paid"), (7, "current"))]
+    columns = "id long, loan_amnt string, term string, int_rate string, installment string, grade string, home_ownership string, annual_inc string, loan_status string"
+    lines = spark.createDataFrame(rows, columns).withColumn("emp_length", F.lit(None).cast("string"))
+    model = modeling.load_model(modeling.trained_model(spark, f"{data_root}/sf0.001").path)
+    ranked = score_checks.watchlist(lines, model, Workspace.create(spark, "watchlist_test"))
+    assert sorted((r.rank, r.id) for r in ranked.collect()) == [(1, 2), (2, 5), (3, 9)]
