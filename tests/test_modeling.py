@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from riskbook.operators import modeling as ops
+from riskbook.operators.partitioning import spread_evenly
 from riskbook.plans import modeling
 from tests.oracle import assert_matches
 
@@ -42,6 +43,12 @@ def test_split_ignores_partitioning(spark):
     assert counts == {0: 320, 1: 80}
 
 
+def test_rows_are_spread_evenly_however_they_are_stored(spark):
+    rows = spark.range(0, 20_000, 1, 1).union(spark.range(0, 10, 1, 9))
+    sizes = spread_evenly(rows, 1000).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 20_010 and max(r["count"] for r in sizes) <= 1010
+
+
 def test_weights_example(spark):
     df = spark.createDataFrame([(0,)] * 8 + [(1,)] * 2, "default_flag int")
     got = {r.default_flag: r.weight for r in ops.class_weights(df).collect()}
