@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts of one step inside a task: bounds a task's memory, not the text length.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))

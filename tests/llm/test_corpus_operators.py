@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskbook.llm import (
@@ -29,6 +30,7 @@ from riskbook.llm import (
     token_counts,
     token_files,
     token_ids,
+    words,
 )
 
 SCHEMA = "doc_id long, text string, source string, n_words string, hash string"
@@ -192,6 +194,13 @@ def test_groups_stay_whole_where_others_leave_room(spark):
     assert found.where("n > 1 AND shards > 1").count() <= 5
 
 
+def test_a_step_holds_a_bounded_part_of_a_batch():
+    made_up = ["x" * 1000] * 5000 + ["y" * 3_000_000] + [None, ""]
+    parts = list(words.slices(pa.RecordBatch.from_pydict({"text": made_up}), "text"))
+    assert [t for part in parts for t in part.column("text").to_pylist()] == made_up
+    assert all(sum(len(t or "") for t in part.column("text").to_pylist()) <= 1 << 19 for part in parts if len(part) > 1)
+
+
 def test_quality_figures(docs, texts, empty):
     rows = quality.clean_lines(docs, with_text=False).collect()
     for r in rows:
