@@ -69,7 +69,9 @@ def eigen(matrix: np.ndarray, rounds: int = 12) -> tuple[np.ndarray, np.ndarray]
             inner = part.T @ (a @ part - values[members].mean() * part)
             size = np.abs(inner).max()
             if size:
-                x[:, members] = part @ np.linalg.eigh((inner / size).astype(np.float64))[1]
+                turn = np.linalg.eigh((inner / size).astype(np.float64))[1].astype(np.longdouble)
+                # One step of Newton's method keeps the columns orthonormal to all digits.
+                x[:, members] = part @ (turn @ (3 * np.eye(len(turn)) - turn.T @ turn) / 2)
         if np.abs(step).max() < 1e-17:
             break
     values = np.diag(x.T @ a @ x) / np.diag(x.T @ x)
