@@ -15,9 +15,11 @@ import json
 import os
 import re
 import unicodedata
-from itertools import chain, repeat
+from itertools import chain, filterfalse, repeat
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from tokenizers import Tokenizer
@@ -40,6 +42,8 @@ BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 
 # Letters whose classes and lower case are the same in all libraries' tables.
 _UNCOMMON = re.compile("[^\x01-\u05ff]")
+# Most pieces: common letters only, with no white space and no < of a special token.
+_PLAIN = re.compile("[!-;=-~\xa1-\u05ff]+")
 
 
 def _byte_letters() -> dict[str, int]:
@@ -91,7 +95,7 @@ class FastMerges:
         else:
             text = " " + " ".join(pieces)
             sizes = np.fromiter(map(len, text[1:].encode().split(b" ")), np.int64, len(pieces)) + 1
-        ranks = np.array(self.merge.encode_ordinary(text), np.int64)
+        ranks = self.merge.encode_to_numpy(text, disallowed_special=())
         ends = np.searchsorted(np.cumsum(self.sizes[ranks]), np.cumsum(sizes)) + 1
         return self.ids[ranks], np.diff(ends, prepend=0)
 
@@ -120,11 +124,13 @@ class TextIds:
         self.open_end = self.open_start = self.is_special = np.zeros(0, bool)
 
     def _learn(self, pieces: list) -> None:
+        """Remembers new pieces: either first pieces of texts or others."""
         # A text's first piece has no space before it; it comes as a tuple.
-        common, odd, open_ends = [], [], []
+        first = isinstance(pieces[0], tuple)
+        common = [] if first else list(filter(_PLAIN.fullmatch, pieces))
+        odd, open_ends = [], []
         special = self.special.search if self.special else lambda _: None
-        for piece in pieces:
-            first = isinstance(piece, tuple)
+        for piece in pieces if first else filterfalse(_PLAIN.fullmatch, pieces):
             text = piece[0] if first else piece
             ends = not text or text[0].isspace() or text[-1].isspace()
             if ends or first and self.keeps_spaces or _UNCOMMON.search(text) or "<" in text and special(text):
@@ -151,23 +157,43 @@ class TextIds:
         self.is_special = np.append(self.is_special, marks[:, 2])
         self.used += len(ids)
 
+    def _places(self, pieces: list) -> np.ndarray:
+        """Where the pieces are remembered; new ones are learnt first."""
+        place = np.fromiter(map(self.place.get, pieces, repeat(-1)), np.int64, len(pieces))
+        missing = np.flatnonzero(place < 0)
+        if len(missing):
+            new = [pieces[k] for k in missing.tolist()]
+            self._learn(list(dict.fromkeys(new)))
+            place[missing] = np.fromiter(map(self.place.get, new), np.int64, len(new))
+        return place
+
+    def _places_between_spaces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Places of all pieces end to end, and how many each text has.
+
+        Arrow cuts the texts and numbers the distinct pieces, so that only those
+        become Python strings.
+        """
+        parts = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        sizes = pc.list_value_length(parts).to_numpy().astype(np.int64)
+        pieces = parts.flatten()
+        first = np.zeros(len(pieces), bool)
+        first[np.cumsum(sizes) - sizes] = True
+        place = np.empty(len(pieces), np.int64)
+        place[first] = self._places([(piece,) for piece in pieces.filter(pa.array(first)).to_numpy(zero_copy_only=False)])
+        others = pieces.filter(pa.array(~first)).dictionary_encode()
+        place[~first] = self._places(others.dictionary.to_numpy(zero_copy_only=False).tolist())[others.indices.to_numpy()]
+        return place, sizes
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
         if len(self.place) > _REMEMBERED:
             self._forget()
         if self.keeps_spaces:
-            split = [text.split(" ") for text in texts]
-            for parts in split:
-                parts[0] = (parts[0],)
+            place, sizes = self._places_between_spaces(texts)
         else:
             split = [white_space_split(text) for text in texts]
-        sizes = np.fromiter(map(len, split), np.int64, len(split))
-        pieces = list(chain.from_iterable(split))
-        place = np.fromiter(map(self.place.get, pieces, repeat(-1)), np.int64, len(pieces))
-        new = np.flatnonzero(place < 0).tolist()
-        if new:
-            self._learn(list(dict.fromkeys(pieces[k] for k in new)))
-            place[new] = [self.place[pieces[k]] for k in new]
+            sizes = np.fromiter(map(len, split), np.int64, len(split))
+            place = self._places(list(chain.from_iterable(split)))
         lengths = self.lengths[place]
         ids = self.ids[ragged_take(self.starts[place], lengths)]
         ends = np.cumsum(sizes)

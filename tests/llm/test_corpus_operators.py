@@ -127,6 +127,23 @@ def test_links_connect_dense_and_sparse_fingerprints(spark):
     assert all((a ^ b).bit_count() > 4 or root(a) == root(b) for a in values for b in values)
 
 
+def test_a_piece_found_often_is_looked_up_once():
+    class Counted(dict):
+        looked_up = 0
+
+        def get(self, *args):
+            self.looked_up += 1
+            return super().get(*args)
+
+    encoder = token_ids.TextIds(token_counts.tokenizer_path(token_files.TOKENIZER_FILE))
+    encoder.place = Counted()
+    made_up = ["one two\tthree  <four> five\u00a0 " * 500, "", " ", "two"]
+    ids, counts = encoder.encode(made_up)
+    expected = [encoded(token_files.TOKENIZER_FILE, text) for text in made_up]
+    assert ids.tolist() == [x for part in expected for x in part] and counts.tolist() == [len(x) for x in expected]
+    assert encoder.place.looked_up < 50
+
+
 def test_shards_round_trip(docs, texts, empty):
     shards = token_files.write_shards(docs, token_counts.tokenizer_path(token_files.TOKENIZER_FILE))
     expected, start = {}, 0
